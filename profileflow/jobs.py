@@ -30,6 +30,54 @@ from profileflow.streaming.consumer import run_table_writer, run_users_consumer
 from profileflow.streaming.producer import run_stream_producer
 
 
+# Reference SQL (DuckDB dialect) over the landed tables, registered as views
+# under their own names. Each states what the job of the same name returns and
+# is compared with it in the tests.
+
+STORED_COLUMNS_SQL = ", ".join(schemas.TABLE_COLUMNS)
+
+_PROFILE_PATH_CHECK = " AND ".join(
+    f"json_exists(doc, '$.results[0]{p[1:]}')" for p in schemas.REQUIRED_PATHS
+)
+
+# Distinct requests with the producer's reject reason (null when kept) and the parsed body.
+CHECKED_REQUESTS_SQL = f"""
+WITH requests AS (
+  SELECT * FROM api_responses QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY request_id) = 1
+), parsed AS (
+  SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) THEN body::JSON END AS doc FROM requests
+)
+SELECT *, CASE
+  WHEN error IS NOT NULL THEN 'fetch_error'
+  WHEN doc IS NULL THEN 'not_json'
+  WHEN json_type(doc) <> 'OBJECT' OR coalesce(json_type(doc, '$.results'), '') <> 'ARRAY'
+       OR json_array_length(doc, '$.results') = 0 THEN 'no_results'
+  WHEN NOT ({_PROFILE_PATH_CHECK}) THEN 'missing_field'
+END AS reason
+FROM parsed
+"""
+
+# Separators of the address parts: two spaces, one space, comma and two spaces, comma and space.
+_ADDRESS_SEPARATORS = ("  ", " ", ",  ", ", ")
+_ADDRESS_PARTS = [f"coalesce(json_extract_string(doc, '$.results[0]{leaf[1:]}'), 'None')" for leaf in schemas.ADDRESS_LEAVES]
+_ADDRESS_SQL = " || ".join(
+    [f"{part} || '{sep}'" for part, sep in zip(_ADDRESS_PARTS, _ADDRESS_SEPARATORS)] + [_ADDRESS_PARTS[-1]]
+)
+
+# The 11 flat fields of a kept profile, computed from the parsed body.
+FLAT_FIELDS_SQL = ",\n  ".join(
+    (_ADDRESS_SQL if name == "address" else f"json_extract_string(doc, '$.results[0]{schemas.PROFILE_LEAVES[name][1:]}')")
+    + f" AS {name}"
+    for name in schemas.MESSAGE_FIELDS
+)
+
+# Requests started no later than 60 seconds after their run's start.
+IN_TIME_REQUESTS_SQL = """
+SELECT r.* FROM ({inner}) r JOIN producer_runs p ON r.run_id = p.run_id
+WHERE p.started_at IS NOT NULL AND r.requested_at <= p.started_at + INTERVAL 60 SECOND
+"""
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one landed table in `tables_dir`."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -45,9 +93,11 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Stru
     return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
-def landed_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed users topic, all message rows, copies included."""
-    return read_topic(spark, tables_dir, schemas.USERS_TOPIC, glob="user_messages.parquet")
+def landed_topic(spark: SparkSession, tables_dir: str, topic: str | None = schemas.USERS_TOPIC) -> DataFrame:
+    """The landed messages of `topic` (of every topic when None), all rows, copies included."""
+    if topic is None:
+        return spark.read.schema(schemas.TOPIC_SCHEMA).parquet(table_path(tables_dir, "user_messages"))
+    return read_topic(spark, tables_dir, topic, glob="user_messages.parquet")
 
 
 def landed_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,6 +121,12 @@ def _checked(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Topic reads and message transforms.
 
 
+# Each distinct message of the users topic.
+DISTINCT_MESSAGES_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM user_messages WHERE topic = 'users_created'
+"""
+
 def read_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct message of the users topic, all seven source columns as stored."""
     return cons.distinct_messages(landed_topic(spark, tables_dir))
@@ -93,6 +149,21 @@ def expand_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cons.expand_record(cons.parse_json(cons.decode_value(landed_topic(spark, tables_dir))))
 
 
+# Version-5 UUID (URL namespace) of "users_created:{partition}:{offset}" per distinct message.
+STABLE_MESSAGE_IDS_SQL = """
+WITH m AS (SELECT DISTINCT "partition", "offset" FROM user_messages WHERE topic = 'users_created'),
+h AS (
+  SELECT "partition", "offset",
+         sha1(unhex('6ba7b8119dad11d180b400c04fd430c8') || encode('users_created:' || "partition" || ':' || "offset")) AS d
+  FROM m
+)
+SELECT "partition", "offset",
+       substr(d, 1, 8) || '-' || substr(d, 9, 4) || '-5' || substr(d, 14, 3) || '-'
+       || substr('89ab89ab89ab89ab', strpos('0123456789abcdef', substr(d, 17, 1)), 1) || substr(d, 18, 3)
+       || '-' || substr(d, 21, 12) AS id
+FROM h
+"""
+
 def assign_id_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct message's position and its replay-proof id."""
     messages = cons.distinct_messages(landed_topic(spark, tables_dir))
@@ -107,6 +178,9 @@ def assign_id_random(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("partition", "offset", "id")
 
 
+# Row writes in the table's column order.
+WRITES_IN_TABLE_ORDER_SQL = f"SELECT {STORED_COLUMNS_SQL} FROM user_writes"
+
 def conform_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row write lined up with the table's columns by name, in table order."""
     return cons.conform_to_table(load(spark, tables_dir, "user_writes"))
@@ -118,6 +192,9 @@ def encode_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.select("id", encode_record([F.col(c) for c in schemas.MESSAGE_FIELDS]).alias("value"))
 
 
+# Encoding then parsing gives back every stored record exactly.
+STORED_RECORDS_SQL = f"SELECT {STORED_COLUMNS_SQL} FROM created_users"
+
 def encode_parse_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored records encoded as the producer does and parsed back as the consumer does."""
     users = load(spark, tables_dir, "created_users")
@@ -138,10 +215,26 @@ def publish_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Topic reports.
 
 
+# Message positions stored on more than one row.
+REPLAYED_POSITIONS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies FROM user_messages
+GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
 def replayed_topic_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message positions stored on more than one row."""
-    return reports.replayed_topic_rows(landed_topic(spark, tables_dir))
+    return reports.replayed_topic_rows(landed_topic(spark, tables_dir, topic=None))
+
 
+# Value bytes carried by two or more distinct messages.
+REPEATED_PAYLOADS_SQL = """
+WITH m AS (
+  SELECT DISTINCT "partition", "offset", value FROM user_messages
+  WHERE topic = 'users_created' AND value IS NOT NULL
+)
+SELECT value, count(*) AS messages, CAST(count(DISTINCT "partition") AS INTEGER) AS partitions
+FROM m GROUP BY value HAVING count(*) > 1
+"""
 
 def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads published at more than one offset."""
@@ -153,6 +246,14 @@ def unparsed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.unparsed_messages(landed_topic(spark, tables_dir))
 
 
+# Offset range and gaps per partition.
+PARTITION_OFFSETS_SQL = """
+SELECT "partition", min("offset") AS earliest_offset, max("offset") AS latest_offset,
+       count(DISTINCT "offset") AS messages,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets
+FROM user_messages WHERE topic = 'users_created' GROUP BY "partition"
+"""
+
 def topic_partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset range and missing offsets per topic partition."""
     return reports.topic_partition_offsets(landed_topic(spark, tables_dir))
@@ -166,6 +267,9 @@ def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The keyed table.
 
 
+# Rows of the stored table.
+STORED_ROW_COUNT_SQL = "SELECT count(*) AS count FROM created_users"
+
 def count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of records stored in the keyed user table as landed."""
     return count_table_rows(load(spark, tables_dir, "created_users"))
@@ -188,6 +292,24 @@ def ensure_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+# Newest write per non-null id, whole row.
+NEWEST_WRITE_PER_ID_SQL = """
+SELECT id, version, written_at, first_name, last_name, gender, address, postcode, dob, email, username,
+       registered_date, phone, picture
+FROM user_writes WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC) = 1
+"""
+
+# Stored rows overwritten by the newest write per id; stored rows are older than any write.
+UPSERTED_USERS_SQL = f"""
+WITH w AS (
+  SELECT id, -9223372036854775808 AS version, {STORED_COLUMNS_SQL.split(", ", 1)[1]} FROM created_users
+  UNION ALL
+  SELECT id, version, {STORED_COLUMNS_SQL.split(", ", 1)[1]} FROM user_writes WHERE id IS NOT NULL
+)
+SELECT {STORED_COLUMNS_SQL} FROM w QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC) = 1
+"""
+
 def upsert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row writes appended with their versions and read back as one row per key."""
     table = ensure_table(
@@ -254,6 +376,11 @@ def consume_users_random_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+# Distinct message positions of the users topic: one stored row each.
+LANDED_USER_COUNT_SQL = """
+SELECT count(*) AS count FROM (SELECT DISTINCT "partition", "offset" FROM user_messages WHERE topic = 'users_created')
+"""
+
 def count_landed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many users have landed once the consumer has loaded the whole topic."""
     return count_table_rows(consume_users(spark, tables_dir))
@@ -262,6 +389,11 @@ def count_landed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The producer.
 
 
+# Distinct requests made before their run's 60-second stop.
+IN_TIME_REQUEST_IDS_SQL = IN_TIME_REQUESTS_SQL.format(
+    inner="SELECT * FROM api_responses QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY request_id) = 1"
+).replace("SELECT r.*", "SELECT r.request_id, r.run_id, r.requested_at")
+
 def bounded_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests made before each run's 60-second stop."""
     kept = prod.bounded_ingest(_responses(spark, tables_dir), load(spark, tables_dir, "producer_runs"))
@@ -273,11 +405,19 @@ def unwrap_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prod.unwrap_envelope(_responses(spark, tables_dir))
 
 
+# Kept requests with their body as given.
+KEPT_REQUESTS_SQL = f"SELECT request_id, run_id, body FROM ({CHECKED_REQUESTS_SQL}) WHERE reason IS NULL"
+
 def skip_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses that pass the fetch, parse and field checks, unchanged."""
     return prod.skip_bad_records(_checked(spark, tables_dir)).select("request_id", "run_id", "body")
 
 
+# Rejected requests with the reason for each.
+REJECTED_REQUESTS_SQL = (
+    f"SELECT request_id, run_id, http_status, error, reason FROM ({CHECKED_REQUESTS_SQL}) WHERE reason IS NOT NULL"
+)
+
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected responses with their reason, written to a quarantine and read back."""
     path = new_run_dir(spark, "quarantine") + "/quarantine"
@@ -285,21 +425,54 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, path).drop("batch")
 
 
+# The 11 flat fields of every kept profile.
+FLAT_PROFILES_SQL = f"SELECT request_id, {FLAT_FIELDS_SQL} FROM ({CHECKED_REQUESTS_SQL}) WHERE reason IS NULL"
+
 def flatten_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 11 flat fields of every kept profile."""
     return prod.flatten_user(prod.skip_bad_records(_checked(spark, tables_dir)))
 
 
+# The address text of every kept profile.
+PROFILE_ADDRESSES_SQL = f"SELECT request_id, {_ADDRESS_SQL} AS address FROM ({CHECKED_REQUESTS_SQL}) WHERE reason IS NULL"
+
 def format_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The producer's address text of every kept profile."""
     return prod.address_only(prod.skip_bad_records(_checked(spark, tables_dir)))
 
 
+# Per run: requests, late, kept and rejects by reason.
+RUN_REPORT_SQL = f"""
+WITH c AS (
+  SELECT c.request_id, c.run_id,
+         CASE WHEN p.started_at IS NOT NULL AND c.requested_at > p.started_at + INTERVAL 60 SECOND THEN 'late'
+              ELSE coalesce(c.reason, 'kept') END AS category
+  FROM ({CHECKED_REQUESTS_SQL}) c JOIN producer_runs p ON c.run_id = p.run_id
+)
+SELECT p.run_id,
+       count(c.request_id) AS requests,
+       count(*) FILTER (WHERE category = 'late') AS late,
+       count(*) FILTER (WHERE category = 'kept') AS kept,
+       count(*) FILTER (WHERE category = 'fetch_error') AS fetch_error,
+       count(*) FILTER (WHERE category = 'not_json') AS not_json,
+       count(*) FILTER (WHERE category = 'no_results') AS no_results,
+       count(*) FILTER (WHERE category = 'missing_field') AS missing_field
+FROM producer_runs p LEFT JOIN c ON c.run_id = p.run_id
+GROUP BY p.run_id
+"""
+
 def producer_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: requests, late, kept and rejects by reason."""
     return reports.producer_run_report(load(spark, tables_dir, "api_responses"), load(spark, tables_dir, "producer_runs"))
 
 
+# Kept, in-time requests with their 11 flat fields: what the producer publishes.
+PUBLISHED_PROFILES_SQL = (
+    f"SELECT request_id, {FLAT_FIELDS_SQL} FROM ("
+    + IN_TIME_REQUESTS_SQL.format(inner=CHECKED_REQUESTS_SQL)
+    + ") WHERE reason IS NULL"
+)
+
 def produce_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily producer over all landed responses: the records it published."""
     outputs = ProducerOutputs.under(new_run_dir(spark, "produce"))
