@@ -139,7 +139,7 @@ class KeyedTable:
         if latest is None:
             raise ValueError("compact needs spark.checkpoint.dir to cut the snapshot's lineage")
         old = [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.writes_table}").collect()]
-        self.write(latest.drop(VERSION_COL), batch, latest[VERSION_COL])
+        self.write(latest, batch, VERSION_COL)
         for spec in old:
             value = spec.split("=", 1)[1]
             if value != batch:
