@@ -7,6 +7,8 @@ Variant paths, which tell a missing key (rejected) from a JSON null leaf (kept).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,36 +19,23 @@ from profileflow.functions.json_codec import strict_document
 # Seconds a producer run keeps issuing requests after it starts.
 RUN_SECONDS = 60
 
-# Largest run table that is broadcast to the requests; beyond it the join shuffles.
-BROADCAST_RUNS_MAX_ROWS = 1_000_000
-
 
 def distinct_requests(responses: DataFrame) -> DataFrame:
     """One row per request_id; landed copies of a request are exact, so any one will do."""
     return responses.dropDuplicates(["request_id"])
 
 
-def _small_enough(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows, found without counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_ingest(
-    responses: DataFrame,
-    runs: DataFrame,
-    seconds: int = RUN_SECONDS,
-    broadcast_max_rows: int = BROADCAST_RUNS_MAX_ROWS,
-) -> DataFrame:
+def bounded_ingest(responses: DataFrame, runs: DataFrame, seconds: int = RUN_SECONDS) -> DataFrame:
     """Requests each run made no later than `seconds` after it started.
 
     A request started exactly at the deadline is inside (the request in flight
     finishes). Requests of unknown runs, or of runs that never started, are left
-    out. All response columns are kept. The run table has one row per run, so it
-    is broadcast once its size is checked; a larger one takes a shuffle join.
+    out. All response columns are kept. The run table has one row per run (one
+    a day), so the planner broadcasts it when its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides otherwise;
+    AQE splits a run that holds a large share of the requests.
     """
     started = runs.select("run_id", "started_at").where(F.col("started_at").isNotNull())
-    if _small_enough(started, broadcast_max_rows):
-        started = F.broadcast(started)
     joined = responses.join(started, "run_id", "inner")
     deadline = F.col("started_at") + F.make_dt_interval(secs=F.lit(seconds))
     return joined.where(F.col("requested_at") <= deadline).drop("started_at")
@@ -76,6 +65,11 @@ def check_responses(responses: DataFrame) -> DataFrame:
       one of their parents is null or not an object. A JSON-null leaf passes.
 
     The HTTP status never decides.
+
+    The result ends in an observation of how many responses each check
+    rejected (named ``producer_checks_<id>``, reported to query listeners).
+    It also stops the optimizer from copying the parse into the filters that
+    usually follow, so each body is parsed exactly once.
     """
     doc = strict_document(F.col("body"))
     with_doc = responses.withColumn("doc", doc).withColumn("user", _first_result(F.col("doc")))
@@ -89,7 +83,10 @@ def check_responses(responses: DataFrame) -> DataFrame:
         .when(user.isNull(), F.lit("no_results"))
         .when(~all_paths, F.lit("missing_field"))
     )
-    return with_doc.withColumn("reject_reason", reason)
+    checked = with_doc.withColumn("reject_reason", reason)
+    counts = [F.count(F.lit(1)).alias("responses"), F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("kept")]
+    counts += [F.count(F.when(F.col("reject_reason") == r, 1)).alias(r) for r in schemas.REJECT_REASONS]
+    return checked.observe(f"producer_checks_{uuid.uuid4().hex[:12]}", *counts)
 
 
 def skip_bad_records(checked: DataFrame) -> DataFrame:
@@ -113,10 +110,13 @@ def unwrap_envelope(responses: DataFrame) -> DataFrame:
     """
     doc = strict_document(F.col("body"))
     results = F.try_variant_get(doc, "$.results", "array<variant>")
-    return (
+    parsed = (
         responses.where(F.col("error").isNull())
         .select("request_id", results.alias("results"))
-        .where(F.size("results") > 0)
+        .observe(f"unwrapped_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("responses"))
+    )
+    return (
+        parsed.where(F.size("results") > 0)
         .select(
             "request_id",
             F.to_json(F.element_at("results", 1)).alias("user"),

@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 from profileflow import schemas
 from profileflow.functions.json_codec import decode_value, parse_record
 from profileflow.operators.consumer import distinct_messages
-from profileflow.operators.producer import (
-    BROADCAST_RUNS_MAX_ROWS,
-    _small_enough,
-    check_responses,
-    distinct_requests,
-    late_flag,
-)
+from profileflow.operators.producer import check_responses, distinct_requests, late_flag
 
 # Relative standard deviation of the distinct-user estimate (HyperLogLog++).
 DISTINCT_USERS_RSD = 0.01
@@ -87,10 +81,10 @@ def producer_run_report(responses: DataFrame, runs: DataFrame, seconds: int = 60
 
     Every run appears, with zeros when it made no request; a request falls in
     exactly one of late, fetch_error, not_json, no_results, missing_field, kept.
+    Requests are counted per run before the counts meet the run table, so the
+    only join after the shuffle is between two tables of one row per run.
     """
     started = runs.select("run_id", "started_at")
-    if _small_enough(started, BROADCAST_RUNS_MAX_ROWS):
-        started = F.broadcast(started)
     requests = check_responses(distinct_requests(responses).join(started, "run_id", "inner"))
     late = F.coalesce(late_flag(seconds), F.lit(False))
     category = F.when(late, F.lit("late")).otherwise(F.coalesce(F.col("reject_reason"), F.lit("kept")))
@@ -103,9 +97,6 @@ def producer_run_report(responses: DataFrame, runs: DataFrame, seconds: int = 60
             *[F.count(F.when(F.col("category") == n, 1)).alias(n) for n in names],
         )
     )
-    all_runs = runs.select("run_id")
-    if _small_enough(all_runs, BROADCAST_RUNS_MAX_ROWS):
-        all_runs = F.broadcast(all_runs)
-    report = all_runs.join(counts, "run_id", "left")
+    report = runs.select("run_id").join(counts, "run_id", "left")
     cols = ("requests", "late", "kept") + schemas.REJECT_REASONS
     return report.select("run_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
