@@ -386,6 +386,31 @@ def count_landed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_table_rows(consume_users(spark, tables_dir))
 
 
+# Ids sharing their 11 stored fields with another id; all-null rows left out.
+DUPLICATE_PROFILES_SQL = f"""
+WITH p AS (
+  SELECT id, count(*) OVER (PARTITION BY {", ".join(schemas.MESSAGE_FIELDS)}) AS copies
+  FROM created_users
+  WHERE NOT ({" AND ".join(f"{c} IS NULL" for c in schemas.MESSAGE_FIELDS)})
+)
+SELECT id, copies FROM p WHERE copies > 1
+"""
+
+
+def duplicate_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored ids that hold the same person as another id."""
+    return reports.duplicate_profiles(load(spark, tables_dir, "created_users"))
+
+
+def compact_user_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The upserted user table after folding its write log into one snapshot: contents unchanged."""
+    table = new_users_table(spark, "compact")
+    table.load_existing(load(spark, tables_dir, "created_users"))
+    table.write(load(spark, tables_dir, "user_writes"), "writes", version="version")
+    table.compact()
+    return table.read()
+
+
 # The producer.
 
 

@@ -6,7 +6,9 @@ Parquet scan, then an aggregation whose partial step runs before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profileflow import schemas
@@ -51,19 +53,39 @@ def repeated_payloads(messages: DataFrame) -> DataFrame:
     )
 
 
+def _all_null(columns) -> Column:
+    """True when every one of `columns` is null."""
+    out = F.lit(True)
+    for c in columns:
+        out = out & c.isNull()
+    return out
+
+
+def _all_fields_null(data: Column) -> Column:
+    """True when all 11 profile fields of the struct `data` are null."""
+    return _all_null([data[name] for name in schemas.MESSAGE_FIELDS])
+
+
 def parsed_messages(messages: DataFrame) -> DataFrame:
-    """Distinct messages with the consumer's parse of each value as column `data`."""
-    return distinct_messages(messages).select(
+    """Distinct messages with the consumer's parse of each value as column `data`.
+
+    The result ends in an observation of how many messages parse to all-null
+    fields (``consumer_parse_<id>``), which also keeps the optimizer from
+    copying the parse into later filters field by field.
+    """
+    parsed = distinct_messages(messages).select(
         "partition", "offset", "value", parse_record(decode_value(F.col("value")), schemas.PARSED_SCHEMA).alias("data")
     )
+    return parsed.observe(
+        f"consumer_parse_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(_all_fields_null(F.col("data")), 1)).alias("unparsed"),
+    )
 
 
 def unparsed_messages(messages: DataFrame) -> DataFrame:
     """Messages whose 11 profile fields all parse to null, with their raw bytes."""
-    all_null = F.lit(True)
-    for name in schemas.MESSAGE_FIELDS:
-        all_null = all_null & F.col("data")[name].isNull()
-    return parsed_messages(messages).where(all_null).select("partition", "offset", "value")
+    return parsed_messages(messages).where(_all_fields_null(F.col("data"))).select("partition", "offset", "value")
 
 
 def approx_distinct_users(messages: DataFrame, rsd: float = DISTINCT_USERS_RSD) -> DataFrame:
@@ -100,3 +122,19 @@ def producer_run_report(responses: DataFrame, runs: DataFrame, seconds: int = 60
     report = runs.select("run_id").join(counts, "run_id", "left")
     cols = ("requests", "late", "kept") + schemas.REJECT_REASONS
     return report.select("run_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+def duplicate_profiles(table: DataFrame) -> DataFrame:
+    """Ids whose 11 stored fields equal those of at least one other id, with how many ids share them.
+
+    Rows whose fields are all null (unparsable messages) describe nobody and
+    are left out. Profiles are compared by a SHA-256 key of their fields as
+    JSON (nulls written), counted per key with a partial aggregation, and the
+    counts joined back, so a profile stored under very many ids is never
+    gathered into one group or one task.
+    """
+    fields = [F.col(c) for c in schemas.MESSAGE_FIELDS]
+    key = F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), 256)
+    people = table.where(~_all_null(fields)).select("id", key.alias("profile_key"))
+    shared = people.groupBy("profile_key").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return people.join(shared, "profile_key").select("id", "copies")

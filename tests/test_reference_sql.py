@@ -30,6 +30,8 @@ CASES = {
     "producer_run_report": (jobs.producer_run_report, jobs.RUN_REPORT_SQL),
     "produce_users": (jobs.produce_users, jobs.PUBLISHED_PROFILES_SQL),
     "produce_users_stream": (jobs.produce_users_stream, jobs.PUBLISHED_PROFILES_SQL),
+    "duplicate_profiles": (jobs.duplicate_profiles, jobs.DUPLICATE_PROFILES_SQL),
+    "compact_user_table": (jobs.compact_user_table, jobs.UPSERTED_USERS_SQL),
 }
 
 
