@@ -111,10 +111,11 @@ def new_users_table(spark: SparkSession, label: str) -> KeyedTable:
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prod.distinct_requests(load(spark, tables_dir, "api_responses"))
+    return prod.spread_for_cpu(load(spark, tables_dir, "api_responses"))
 
 
 def _checked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed response with its check result; copies are removed after projection."""
     return prod.check_responses(_responses(spark, tables_dir))
 
 
@@ -422,12 +423,12 @@ IN_TIME_REQUEST_IDS_SQL = IN_TIME_REQUESTS_SQL.format(
 def bounded_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests made before each run's 60-second stop."""
     kept = prod.bounded_ingest(_responses(spark, tables_dir), load(spark, tables_dir, "producer_runs"))
-    return kept.select("request_id", "run_id", "requested_at")
+    return prod.distinct_requests(kept.select("request_id", "run_id", "requested_at"))
 
 
 def unwrap_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First element of each response's results, with the array length."""
-    return prod.unwrap_envelope(_responses(spark, tables_dir))
+    return prod.distinct_requests(prod.unwrap_envelope(_responses(spark, tables_dir)))
 
 
 # Kept requests with their body as given.
@@ -435,7 +436,7 @@ KEPT_REQUESTS_SQL = f"SELECT request_id, run_id, body FROM ({CHECKED_REQUESTS_SQ
 
 def skip_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses that pass the fetch, parse and field checks, unchanged."""
-    return prod.skip_bad_records(_checked(spark, tables_dir)).select("request_id", "run_id", "body")
+    return prod.distinct_requests(prod.skip_bad_records(_checked(spark, tables_dir)).select("request_id", "run_id", "body"))
 
 
 # Rejected requests with the reason for each.
@@ -446,7 +447,7 @@ REJECTED_REQUESTS_SQL = (
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected responses with their reason, written to a quarantine and read back."""
     path = new_run_dir(spark, "quarantine") + "/quarantine"
-    write_batch(prod.quarantine_bad_records(_checked(spark, tables_dir)), path, "all")
+    write_batch(prod.distinct_requests(prod.quarantine_bad_records(_checked(spark, tables_dir))), path, "all")
     return read_batches(spark, path).drop("batch")
 
 
@@ -455,7 +456,7 @@ FLAT_PROFILES_SQL = f"SELECT request_id, {FLAT_FIELDS_SQL} FROM ({CHECKED_REQUES
 
 def flatten_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 11 flat fields of every kept profile."""
-    return prod.flatten_user(prod.skip_bad_records(_checked(spark, tables_dir)))
+    return prod.distinct_requests(prod.flatten_user(prod.skip_bad_records(_checked(spark, tables_dir))))
 
 
 # The address text of every kept profile.
@@ -463,7 +464,7 @@ PROFILE_ADDRESSES_SQL = f"SELECT request_id, {_ADDRESS_SQL} AS address FROM ({CH
 
 def format_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The producer's address text of every kept profile."""
-    return prod.address_only(prod.skip_bad_records(_checked(spark, tables_dir)))
+    return prod.distinct_requests(prod.address_only(prod.skip_bad_records(_checked(spark, tables_dir))))
 
 
 # Per run: requests, late, kept and rejects by reason.
@@ -488,7 +489,7 @@ GROUP BY p.run_id
 
 def producer_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: requests, late, kept and rejects by reason."""
-    return reports.producer_run_report(load(spark, tables_dir, "api_responses"), load(spark, tables_dir, "producer_runs"))
+    return reports.producer_run_report(_responses(spark, tables_dir), load(spark, tables_dir, "producer_runs"))
 
 
 # Kept, in-time requests with their 11 flat fields: what the producer publishes.

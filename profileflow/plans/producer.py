@@ -1,7 +1,9 @@
 """The producer job: landed API responses in, flat user records on a topic out.
 
-One run of :func:`produce_batch` takes a set of landed responses through the
-60-second bound, the checks and the flattening, and then:
+Responses are bounded by their run's 60-second stop, checked and flattened
+where they are read, and only then made distinct by request_id. The shuffle
+that removes copies therefore carries the small checked rows, never the
+bodies. :func:`land_records` then:
 
 1. lands every checked request once in the producer ledger (kept records and
    rejects alike), so later steps never re-run the checks on a source that
@@ -28,10 +30,14 @@ from profileflow.operators.producer import (
     check_responses,
     distinct_requests,
     profile_fields,
+    spread_for_cpu,
 )
 from profileflow.sources.batches import read_batch, write_batch
 from profileflow.sources.topic import DEFAULT_PARTITIONS, publish
 
+# Columns of the producer ledger: one row per distinct, in-time request.
+LEDGER_COLUMNS = ("request_id", "run_id", "requested_at", "http_status", "error", "reason") + schemas.MESSAGE_FIELDS
+
 
 @dataclass(frozen=True)
 class ProducerOutputs:
@@ -48,8 +54,12 @@ class ProducerOutputs:
 
 
 def checked_records(responses: DataFrame, runs: DataFrame, seconds: int = RUN_SECONDS) -> DataFrame:
-    """Distinct, in-time requests with their reject reason and, when kept, the 11 flat fields."""
-    checked = check_responses(bounded_ingest(distinct_requests(responses), runs, seconds))
+    """In-time responses with their reject reason and, when kept, the 11 flat fields.
+
+    Copies of a request are not removed here; they give equal rows, which
+    :func:`distinct_requests` then collapses.
+    """
+    checked = check_responses(bounded_ingest(responses, runs, seconds))
     kept = F.col("reject_reason").isNull()
     fields = [F.when(kept, c) for c in profile_fields(F.col("user"))]
     return checked.select(
@@ -71,28 +81,40 @@ def encode_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def produce_batch(
-    responses: DataFrame,
-    runs: DataFrame,
+def land_records(
+    records: DataFrame,
     outputs: ProducerOutputs,
     batch: str,
     topic: str = schemas.USERS_TOPIC,
     partitions: int = DEFAULT_PARTITIONS,
-    seconds: int = RUN_SECONDS,
 ) -> DataFrame:
-    """Run the producer over `responses`; return the published records.
+    """Write distinct checked records to the ledger, the quarantine and the topic.
 
-    The result has request_id and the 11 fields of each published message,
-    read back from the ledger.
+    Returns request_id and the 11 fields of each published message, read
+    back from the ledger.
     """
-    spark = responses.sparkSession
-    write_batch(checked_records(responses, runs, seconds), outputs.ledger, batch)
+    spark = records.sparkSession
+    write_batch(records.select(*LEDGER_COLUMNS), outputs.ledger, batch)
     landed = read_batch(spark, outputs.ledger, batch)
     write_batch(
         landed.where(F.col("reason").isNotNull()).select("request_id", "run_id", "http_status", "error", "reason"),
         outputs.quarantine,
         batch,
     )
-    records = landed.where(F.col("reason").isNull()).select("request_id", *schemas.MESSAGE_FIELDS)
-    publish(encode_messages(records), outputs.topic, batch, topic, partitions)
-    return records
+    published = landed.where(F.col("reason").isNull()).select("request_id", *schemas.MESSAGE_FIELDS)
+    publish(encode_messages(published), outputs.topic, batch, topic, partitions)
+    return published
+
+
+def produce_batch(
+    responses: DataFrame,
+    runs: DataFrame,
+    outputs: ProducerOutputs,
+    batch: str,
+    topic: str = schemas.USERS_TOPIC,
+    partitions: int = DEFAULT_PARTITIONS,
+    seconds: int = RUN_SECONDS,
+) -> DataFrame:
+    """Run the producer over landed `responses`; return the published records."""
+    records = distinct_requests(checked_records(spread_for_cpu(responses), runs, seconds))
+    return land_records(records, outputs, batch, topic, partitions)

@@ -103,17 +103,18 @@ def producer_run_report(responses: DataFrame, runs: DataFrame, seconds: int = 60
 
     Every run appears, with zeros when it made no request; a request falls in
     exactly one of late, fetch_error, not_json, no_results, missing_field, kept.
-    Requests are counted per run before the counts meet the run table, so the
-    only join after the shuffle is between two tables of one row per run.
+    Each response is checked where it is read; only (request, run, category)
+    goes through the shuffle that removes copies, and requests are counted per
+    run before the counts meet the run table.
     """
     started = runs.select("run_id", "started_at")
-    requests = check_responses(distinct_requests(responses).join(started, "run_id", "inner"))
+    requests = check_responses(responses.join(started, "run_id", "inner"))
     late = F.coalesce(late_flag(seconds), F.lit(False))
     category = F.when(late, F.lit("late")).otherwise(F.coalesce(F.col("reject_reason"), F.lit("kept")))
     names = ("late", "kept") + schemas.REJECT_REASONS
+    categorized = distinct_requests(requests.select("request_id", "run_id", category.alias("category")))
     counts = (
-        requests.select("run_id", category.alias("category"))
-        .groupBy("run_id")
+        categorized.groupBy("run_id")
         .agg(
             F.count(F.lit(1)).alias("requests"),
             *[F.count(F.when(F.col("category") == n, 1)).alias(n) for n in names],

@@ -1,11 +1,13 @@
 """The producer run continuously over responses as they land.
 
-The stream drops copies of a request with Spark's streaming de-duplication,
-whose state lives in the checkpoint, so a copy that lands in a later batch is
-still published once. Each micro-batch then goes through the batch producer,
-which writes the ledger, the quarantine and the topic as replaceable batches.
-Without a watermark the de-duplication is exact and keeps one key per request;
-with `dedup_watermark` it forgets requests older than that delay.
+Each response is bounded, checked and flattened as it streams in (the run
+table is a static side of the join). Copies of a request are then dropped
+with Spark's streaming de-duplication, whose state lives in the checkpoint,
+so a copy that lands in a later batch is still published once; the shuffle
+and the state hold only the small checked rows. Each micro-batch is then
+landed in the ledger, the quarantine and the topic as replaceable batches.
+Without a watermark the de-duplication is exact and keeps one key per
+request; with `dedup_watermark` it forgets requests older than that delay.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from profileflow import schemas
-from profileflow.plans.producer import ProducerOutputs, produce_batch
+from profileflow.operators.producer import RUN_SECONDS
+from profileflow.plans.producer import ProducerOutputs, checked_records, land_records
 from profileflow.sources.topic import DEFAULT_PARTITIONS
 from profileflow.streaming.runner import run_available
 
@@ -29,18 +32,20 @@ def run_stream_producer(
     topic: str = schemas.USERS_TOPIC,
     partitions: int = DEFAULT_PARTITIONS,
     dedup_watermark: str | None = None,
+    seconds: int = RUN_SECONDS,
     after_write: Callable[[int], None] | None = None,
     timeout_seconds: float | None = None,
 ) -> StreamingQuery:
     """Publish every landed response available now, resuming from `checkpoint`."""
+    records = checked_records(responses, runs, seconds)
     if dedup_watermark:
-        distinct = responses.withWatermark("requested_at", dedup_watermark).dropDuplicatesWithinWatermark(
+        distinct = records.withWatermark("requested_at", dedup_watermark).dropDuplicatesWithinWatermark(
             ["request_id"]
         )
     else:
-        distinct = responses.dropDuplicates(["request_id"])
+        distinct = records.dropDuplicates(["request_id"])
 
     def sink(batch: DataFrame, name: str) -> None:
-        produce_batch(batch, runs, outputs, name, topic, partitions)
+        land_records(batch, outputs, name, topic, partitions)
 
     return run_available(distinct, sink, checkpoint, after_write=after_write, timeout_seconds=timeout_seconds)
