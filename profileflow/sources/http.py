@@ -96,9 +96,43 @@ def split_range(start: int, end: int, parts: int) -> list[RequestRange]:
     return out
 
 
-def _fetch(partition: RequestRange, options: dict) -> Iterator[tuple]:
+# Rows per Arrow batch handed from a fetch task to Spark.
+ARROW_BATCH_ROWS = 1024
+
+_FETCH_FIELDS = [f.strip().split(" ")[0] for f in FETCH_SCHEMA.split(",")]
+
+
+def _arrow_schema():
+    import pyarrow as pa
+
+    ts = pa.timestamp("us", tz="UTC")
+    return pa.schema(
+        [
+            ("request_id", pa.int64()),
+            ("requested_at", ts),
+            ("received_at", ts),
+            ("http_status", pa.int32()),
+            ("body", pa.string()),
+            ("error", pa.string()),
+            ("elapsed_ms", pa.int32()),
+        ]
+    )
+
+
+def _fetch(partition: RequestRange, options: dict):
+    """Rows of one slice as Arrow record batches of up to ARROW_BATCH_ROWS rows."""
+    import pyarrow as pa
+
     transport = load_transport(options.get("transport", DEFAULT_TRANSPORT))
-    yield from transport(range(partition.start, partition.end), options)
+    schema = _arrow_schema()
+    chunk: list[tuple] = []
+    for row in transport(range(partition.start, partition.end), options):
+        chunk.append(row)
+        if len(chunk) >= ARROW_BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist([dict(zip(_FETCH_FIELDS, r)) for r in chunk], schema=schema)
+            chunk = []
+    if chunk:
+        yield pa.RecordBatch.from_pylist([dict(zip(_FETCH_FIELDS, r)) for r in chunk], schema=schema)
 
 
 class HttpBatchReader(DataSourceReader):

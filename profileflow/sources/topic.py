@@ -95,16 +95,32 @@ def publish_kafka(values: DataFrame, bootstrap_servers: str, topic: str = schema
     ).save()
 
 
+OFFSETS_DIR = "_offsets"
+
+
+def _index_path(path: str) -> str:
+    return f"{path.rstrip('/')}/{OFFSETS_DIR}"
+
+
 def _existing_ends(spark: SparkSession, path: str, topic: str, batch: str) -> dict[int, int]:
-    """Largest offset per partition of `topic` at `path`, leaving out the batch being replaced."""
+    """Largest offset per partition of `topic` at `path`, leaving out the batch being replaced.
+
+    Topics written by :func:`publish` keep an offset index (one row per batch
+    and partition), so this reads a few rows however large the topic is. A
+    topic without an index is scanned.
+    """
     try:
-        stored = spark.read.parquet(path)
+        stored = spark.read.parquet(_index_path(path))
     except AnalysisException:
-        return {}
+        try:
+            stored = spark.read.parquet(path)
+        except AnalysisException:
+            return {}
+        stored = stored.withColumnRenamed("offset", "last_offset")
     if "batch" in stored.columns:
         stored = stored.where(F.col("batch") != batch)
-    rows = stored.where(F.col("topic") == topic).groupBy("partition").agg(F.max("offset").alias("end")).collect()
-    return {int(r["partition"]): int(r["end"]) for r in rows}
+    rows = stored.where(F.col("topic") == topic).groupBy("partition").agg(F.max("last_offset").alias("end")).collect()
+    return {int(r["partition"]): int(r["end"]) for r in rows if r["end"] is not None}
 
 
 def publish(
@@ -120,9 +136,10 @@ def publish(
     `values` has a binary `value` column and optionally a binary `key`; keyless
     rows are spread round-robin over `partitions`. Messages get offsets that are
     unique and rising within each partition, continuing after those already
-    stored. Publishing the same `batch` again replaces that batch with the same
-    messages at the same offsets. `values` must read the same rows each time it
-    is evaluated (a table or file scan does); a write failure raises.
+    stored (found in the topic's offset index). Publishing the same `batch`
+    again replaces that batch with the same messages at the same offsets.
+    `values` must read the same rows each time it is evaluated (a table or
+    file scan does); a write failure raises.
 
     Returns the published messages, read back from storage.
     """
@@ -147,6 +164,12 @@ def publish(
             starts.append((task, p, next_offset[p]))
             next_offset[p] += taken
     start_df = spark.createDataFrame(starts, "_task int, partition int, _start bigint")
+    # The planned offset ranges go to the index before the messages are written:
+    # a crash in between leaves a gap, never two messages at one offset.
+    planned = [(topic, p, next_offset[p] - 1) for p in range(partitions) if next_offset[p] > ends.get(p, -1) + 1]
+    spark.createDataFrame(planned, "topic string, partition int, last_offset bigint").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(f"{_index_path(path)}/batch={batch}")
     partition = F.pmod(F.col("_row") + F.col("_task"), F.lit(partitions)).cast("int")
     messages = (
         tagged.withColumn("partition", partition)
