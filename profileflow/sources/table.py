@@ -232,3 +232,23 @@ def latest_per_key(writes: DataFrame, key: str = "id", version: str = "version")
 def refused_writes(writes: DataFrame, key: str = "id") -> DataFrame:
     """Writes that an upsert refuses: those whose key is null."""
     return writes.where(F.col(key).isNull())
+
+
+# Data source name of the Cassandra connector for Spark.
+CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
+
+
+def cassandra_options(keyspace: str = schemas.USERS_NAMESPACE, table: str = schemas.USERS_TABLE) -> dict[str, str]:
+    """Options naming one Cassandra table for the connector's source and sink."""
+    return {"keyspace": keyspace, "table": table}
+
+
+def write_cassandra(rows: DataFrame, keyspace: str = schemas.USERS_NAMESPACE, table: str = schemas.USERS_TABLE) -> None:
+    """Append table-shaped rows to a Cassandra table, which upserts by primary key.
+
+    Needs the Cassandra connector on the classpath. Rows are conformed by name
+    first; a null key is refused by Cassandra itself and raises.
+    """
+    conform_to_table(rows).write.format(CASSANDRA_FORMAT).options(**cassandra_options(keyspace, table)).mode(
+        "append"
+    ).save()
