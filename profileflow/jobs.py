@@ -30,7 +30,7 @@ from profileflow.streaming.consumer import run_table_writer, run_users_consumer
 from profileflow.streaming.producer import run_stream_producer
 
 
-# Reference SQL (DuckDB dialect) over the landed tables, registered as views
+# Checking SQL (DuckDB dialect) over the landed tables, registered as views
 # under their own names. Each states what the job of the same name returns and
 # is compared with it in the tests.
 

@@ -1,8 +1,7 @@
 """Consumer transforms: from topic messages to rows of the keyed table.
 
-The chain is the original consumer's four projections (cast the value to text,
-parse it against a fixed schema, promote the fields, set the id) plus a by-name
-conform step. The id inputs (topic, partition, offset) are taken before the
+The chain is four projections (cast the value to text, parse it against a
+fixed schema, promote the fields, set the id) plus a by-name conform step. The id inputs (topic, partition, offset) are taken before the
 value is decoded, so a stable id survives the projection that drops them.
 """
 
@@ -49,7 +48,7 @@ def assign_id_stable(rows: DataFrame, topic_col: str = "topic") -> DataFrame:
 
 
 def assign_id_random(rows: DataFrame) -> DataFrame:
-    """Replace `id` with a fresh random UUID per row, as the original consumer does."""
+    """Replace `id` with a fresh random UUID per row; replays and copies then become new rows."""
     return rows.withColumn("id", random_id())
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from profileflow import schemas
 from profileflow.operators import consumer as cons
 
-# Message values with the parse result the consumer stores for each: field -> text.
+# Message values made up for the test, many deliberately malformed, with the
+# parse result the consumer stores for each: field -> text.
 PARSE_CASES = [
     ('{"postcode":123}', {"postcode": "123"}),
     ('{"postcode":1.50}', {"postcode": "1.5"}),
@@ -55,6 +56,7 @@ def test_parse_is_permissive_and_never_rejects(spark):
 
 
 def test_invalid_utf8_still_gives_a_row(spark):
+    # Bytes that are deliberately not valid UTF-8.
     rows = [(None, b'{"email":"\xff\xfe"}', "users_created", 0, 0, None, 0)]
     df = spark.createDataFrame(rows, schemas.TOPIC_SCHEMA)
     assert cons.messages_to_rows(df).count() == 1

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as that SQL run in DuckDB."""
+"""Each job with checking SQL returns the same rows as that SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, request, folder, name):
+def test_job_matches_checking_sql(spark, request, folder, name):
     tables_dir = request.getfixturevalue(folder)
     job, sql = CASES[name]
     got_cols, got = spark_rows(job(spark, tables_dir))

@@ -47,6 +47,7 @@ def envelope(*users, **extra):
     return json.dumps({"results": list(users), "info": {"seed": "s"}, **extra})
 
 
+# Responses made up for the test, several deliberately broken: (request_id, body, error, expected reason).
 CASES = [
     (1, envelope(PROFILE), None, None),
     (2, envelope(PROFILE, {"other": 1}, debug=True), None, None),

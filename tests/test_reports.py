@@ -9,6 +9,7 @@ from profileflow import schemas
 from profileflow.plans import reports
 
 
+# Messages and responses below are made up for the tests.
 def msg(p, o, value, topic="users_created"):
     return (None, None if value is None else value.encode(), topic, p, o, None, 0)
 

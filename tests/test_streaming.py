@@ -21,6 +21,7 @@ from profileflow.streaming.producer import run_stream_producer
 
 
 def topic_rows(spark, start, n):
+    # Messages made up for the test.
     rows = [
         (None, json.dumps({"email": f"u{i}", "dob": f"d{i}"}).encode(), "users_created", i % 2, i // 2, None, 0)
         for i in range(start, start + n)
@@ -114,3 +115,25 @@ def test_stream_producer_publishes_a_late_copy_once(spark):
     batch = produce_batch(all_rows, runs, batch_out, "all")
     streamed = ledger.where(F.col("reason").isNull()).select(batch.columns)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_stream_producer_replay_after_crash_publishes_once(spark):
+    start = datetime.datetime(2024, 1, 1)
+    runs = spark.createDataFrame([("run", start)], "run_id string, started_at timestamp")
+    run = new_run_dir(spark, "produce-crash")
+    src = f"{run}/responses"
+    outputs = ProducerOutputs.under(run)
+    write_batch(_responses(spark, range(0, 8), start), src, "1")
+
+    def stream():
+        return spark.readStream.schema(schemas.RESPONSE_SCHEMA).parquet(src)
+
+    def crash(batch_id):
+        raise Boom(f"after landing batch {batch_id}")
+
+    with pytest.raises((StreamingQueryException, Boom)):
+        run_stream_producer(stream(), runs, outputs, f"{run}/cp", after_write=crash)
+    run_stream_producer(stream(), runs, outputs, f"{run}/cp")
+    published = read_topic(spark, outputs.topic)
+    assert published.count() == 8
+    assert published.select("partition", "offset").distinct().count() == 8
