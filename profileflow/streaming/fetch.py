@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from profileflow.operators.producer import RUN_SECONDS
+from profileflow.plans.producer import ProducerOutputs, produce_batch
 from profileflow.sources.batches import read_batches, write_batch
 from profileflow.sources.http import fetch_stream
 from profileflow.streaming.runner import start_stream
@@ -59,3 +61,36 @@ def run_fetch_stream(
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def produce_run(
+    spark: SparkSession,
+    url: str,
+    run_id: str,
+    outputs: ProducerOutputs,
+    work_dir: str,
+    seconds: int = RUN_SECONDS,
+    partitions: int = 4,
+    **options,
+) -> DataFrame:
+    """One producer run: fetch for `seconds`, land every response, then publish the kept records.
+
+    The fetch stream stops offering requests `seconds` after the run starts;
+    requests already offered finish and are landed. The landed responses then
+    go through the batch producer with the run's own start as the bound, so a
+    request is published when it started no later than `seconds` after the
+    run did. Returns the published records.
+    """
+    started = spark.range(1).select(F.current_timestamp().alias("started_at")).first()["started_at"]
+    landing = f"{work_dir.rstrip('/')}/landing"
+    run_fetch_stream(
+        spark, url, landing, f"{work_dir.rstrip('/')}/checkpoints/fetch", partitions=partitions,
+        deadline_seconds=seconds, **options,
+    )
+    try:
+        landed = read_batches(spark, landing).drop("batch")
+    except AnalysisException:
+        return spark.createDataFrame([], "request_id bigint").select("request_id")
+    responses = landed.withColumn("run_id", F.lit(run_id))
+    runs = spark.createDataFrame([(run_id, started)], "run_id string, started_at timestamp")
+    return produce_batch(responses, runs, outputs, run_id, seconds=seconds)

@@ -18,5 +18,21 @@ def invented_profiles(request_ids, options):
         elif rid % 11 == 0:
             yield (rid, now, now, 503, "<html>503 Service Unavailable</html>", None, 5)
         else:
-            body = json.dumps({"results": [{"gender": "male", "name": {"first": f"N{rid}", "last": "L"}}], "info": {}})
-            yield (rid, now, now, 200, body, None, 5)
+            profile = {
+                "gender": "male",
+                "name": {"first": f"N{rid}", "last": "L"},
+                "location": {
+                    "street": {"number": rid, "name": "Made-up Road"},
+                    "city": "Nowhere",
+                    "state": None,
+                    "country": "Testland",
+                    "postcode": f"{rid:05d}",
+                },
+                "email": f"n{rid}@example.invalid",
+                "login": {"username": f"n{rid}"},
+                "dob": {"date": "2000-01-01T00:00:00.000Z"},
+                "registered": {"date": "2020-01-01T00:00:00.000Z"},
+                "phone": "000",
+                "picture": {"medium": "https://example.invalid/p.jpg"},
+            }
+            yield (rid, now, now, 200, json.dumps({"results": [profile], "info": {}}), None, 5)

@@ -50,3 +50,27 @@ def test_stream_past_deadline_offers_nothing(spark):
     except Exception:
         count = 0
     assert count == 0
+
+
+def test_produce_run_fetches_lands_and_publishes(spark):
+    from pyspark.sql import functions as F
+
+    from profileflow.plans.producer import ProducerOutputs
+    from profileflow.sources.topic import read_topic
+    from profileflow.streaming.fetch import produce_run
+
+    run = new_run_dir(spark, "run")
+    outputs = ProducerOutputs.under(run)
+    published = produce_run(
+        spark, URL, "manual__test", outputs, run, seconds=60, per_batch=10, max_requests=30, transport=TRANSPORT
+    )
+    ledger = read_batches(spark, outputs.ledger)
+    assert ledger.count() == 30
+    kept = {r.request_id for r in ledger.where(F.col("reason").isNull()).collect()}
+    assert {r.request_id for r in published.collect()} == kept
+    assert read_topic(spark, outputs.topic).count() == len(kept)
+    assert kept == {i for i in range(30) if i % 7 and i % 11}
+    reasons = {r.request_id: r.reason for r in ledger.where(F.col("reason").isNotNull()).collect()}
+    assert all(reason == ("fetch_error" if i % 7 == 0 else "not_json") for i, reason in reasons.items())
+    address = published.where(F.col("request_id") == 1).first()["address"]
+    assert address == "1  Made-up Road Nowhere,  None, Testland"
