@@ -10,6 +10,8 @@ resumes after the largest request number already landed.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,7 +83,7 @@ def produce_run(
     request is published when it started no later than `seconds` after the
     run did. Returns the published records.
     """
-    started = spark.range(1).select(F.current_timestamp().alias("started_at")).first()["started_at"]
+    started = datetime.datetime.now(datetime.timezone.utc)
     landing = f"{work_dir.rstrip('/')}/landing"
     run_fetch_stream(
         spark, url, landing, f"{work_dir.rstrip('/')}/checkpoints/fetch", partitions=partitions,
