@@ -135,7 +135,7 @@ def read_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message row's value as UTF-8 text, nothing else."""
-    return cons.decode_value(landed_topic(spark, tables_dir))
+    return cons.decode_value(landed_topic(spark, tables_dir, topic=None))
 
 
 def parse_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def parse_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expand_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 12 parsed fields of every message row as top-level columns, in parse order."""
-    return cons.expand_record(cons.parse_json(cons.decode_value(landed_topic(spark, tables_dir))))
+    return cons.expand_record(cons.parse_json(cons.decode_value(landed_topic(spark, tables_dir, topic=None))))
 
 
 # Version-5 UUID (URL namespace) of "users_created:{partition}:{offset}" per distinct message.
@@ -175,7 +175,7 @@ def assign_id_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_id_random(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message row's position with a fresh random id."""
-    rows = cons.assign_id_random(landed_topic(spark, tables_dir).select("partition", "offset"))
+    rows = cons.assign_id_random(landed_topic(spark, tables_dir, topic=None).select("partition", "offset"))
     return rows.select("partition", "offset", "id")
 
 
