@@ -26,12 +26,16 @@ def strict_document(text: Column) -> Column:
     text behind it. To reject trailing text, the input is parsed inside an array
     followed by a sentinel string, the SHA-1 of the input itself: the result is
     an array of two whose second element is that sentinel only when the whole
-    input was a single value, since no text can contain its own hash.
+    input was a single value, since no text can contain its own hash. The input
+    is parsed once.
     """
     sentinel = F.sha1(F.encode(text, "UTF-8"))
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), sentinel, F.lit('"]')))
-    whole = F.try_variant_get(wrapped, "$[1]", "string") == sentinel
-    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+    parts = F.try_variant_get(wrapped, "$", "array<variant>")
+    whole = F.try_variant_get(F.try_element_at(parts, F.lit(2)), "$", "string") == sentinel
+    # Both uses of `parts` are evaluated unconditionally, so the parse is shared
+    # between them; the index is null, and so is the result, unless whole.
+    return F.try_element_at(parts, F.when(whole, F.lit(1)))
 
 
 def decode_value(value: Column) -> Column:
