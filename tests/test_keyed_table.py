@@ -32,12 +32,17 @@ def test_ensure_twice_keeps_rows_and_layout(spark):
 
 
 def test_table_found_on_storage_is_taken_over(spark):
-    loc = new_run_dir(spark, "t")
-    table = ensure_table(spark, loc, database=unique_name("t"))
-    table.load_existing(users(spark, [row(1)]))
-    other = ensure_table(spark, loc.rstrip("/"), database=table.database + "_b")
-    # A second namespace over the same folder starts empty: namespaces own their own folders.
-    assert other.read().count() == 0
+    loc, db = new_run_dir(spark, "t"), unique_name("t")
+    table = ensure_table(spark, loc, database=db)
+    table.load_existing(users(spark, [row(1), row(2)]))
+    table.write(users(spark, [row(1, email="newer")]), "b1")
+    # Forget the catalog entries, as a new metastore would; the files stay (the table is external).
+    spark.sql(f"DROP VIEW {table.qualified}")
+    spark.sql(f"DROP VIEW {table.rejects_view}")
+    spark.sql(f"DROP TABLE {table.writes_table}")
+    again = ensure_table(spark, loc, database=db)
+    got = {r["id"]: r["email"] for r in again.read().collect()}
+    assert got == {"id1": "newer", "id2": "e"}
 
 
 def test_newer_write_wins_whole_row_including_nulls(spark):

@@ -16,7 +16,7 @@ from profileflow.session import new_run_dir, unique_name
 from profileflow.sources.batches import read_batches, write_batch
 from profileflow.sources.table import ensure_table
 from profileflow.sources.topic import read_topic, stream_topic
-from profileflow.streaming.consumer import run_table_writer, run_users_consumer
+from profileflow.streaming.consumer import run_table_writer, run_users_consumer, start_topic_consumer
 from profileflow.streaming.producer import run_stream_producer
 
 
@@ -137,3 +137,19 @@ def test_stream_producer_replay_after_crash_publishes_once(spark):
     published = read_topic(spark, outputs.topic)
     assert published.count() == 8
     assert published.select("partition", "offset").distinct().count() == 8
+
+
+def test_continuous_consumer_picks_up_new_messages(spark):
+    run = new_run_dir(spark, "continuous")
+    topic, checkpoint = f"{run}/topic", f"{run}/checkpoint"
+    table = ensure_table(spark, run, database=unique_name("c"))
+    write_batch(topic_rows(spark, 0, 6), topic, "p1")
+    for batch, expected in (("p2", 10), ("p3", 14)):
+        query = start_topic_consumer(stream_topic(spark, topic), table, checkpoint, parse_schema=schemas.PARSED_SCHEMA)
+        try:
+            query.processAllAvailable()
+            write_batch(topic_rows(spark, expected - 4, 4), topic, batch)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert table.read().count() == expected
