@@ -422,7 +422,8 @@ IN_TIME_REQUEST_IDS_SQL = IN_TIME_REQUESTS_SQL.format(
 
 def bounded_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests made before each run's 60-second stop."""
-    kept = prod.bounded_ingest(_responses(spark, tables_dir), load(spark, tables_dir, "producer_runs"))
+    responses = load(spark, tables_dir, "api_responses").select("request_id", "run_id", "requested_at")
+    kept = prod.bounded_ingest(responses, load(spark, tables_dir, "producer_runs"))
     return prod.distinct_requests(kept.select("request_id", "run_id", "requested_at"))
 
 
