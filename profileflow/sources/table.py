@@ -131,8 +131,11 @@ class KeyedTable:
     def compact(self, batch: str | None = None) -> None:
         """Rewrite the log as one snapshot batch holding only the newest write per key.
 
-        The snapshot is written first and older batches are dropped after, so a
-        failure in between leaves a readable table with the same contents.
+        The snapshot is written first and older batches are dropped from the
+        catalog after, so a failure in between leaves a readable table with the
+        same contents. The table is external: the dropped batches' files stay
+        on storage for a retention job to remove, and recovering them later
+        changes no row, since the snapshot holds the newest versions.
         """
         batch = batch or f"snapshot-{uuid.uuid4().hex}"
         latest = self._latest_writes().checkpoint() if self.spark.sparkContext.getCheckpointDir() else None

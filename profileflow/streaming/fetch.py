@@ -14,9 +14,11 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from profileflow import schemas
 from profileflow.operators.producer import RUN_SECONDS
 from profileflow.plans.producer import ProducerOutputs, produce_batch
 from profileflow.sources.batches import read_batches, write_batch
@@ -92,7 +94,9 @@ def produce_run(
     try:
         landed = read_batches(spark, landing).drop("batch")
     except AnalysisException:
-        return spark.createDataFrame([], "request_id bigint").select("request_id")
+        fields = [T.StructField("request_id", T.LongType(), True)]
+        fields += schemas.string_schema(schemas.MESSAGE_FIELDS).fields
+        return spark.createDataFrame([], T.StructType(fields))
     responses = landed.withColumn("run_id", F.lit(run_id))
     runs = spark.createDataFrame([(run_id, started)], "run_id string, started_at timestamp")
     return produce_batch(responses, runs, outputs, run_id, seconds=seconds)

@@ -74,3 +74,13 @@ def test_produce_run_fetches_lands_and_publishes(spark):
     assert all(reason == ("fetch_error" if i % 7 == 0 else "not_json") for i, reason in reasons.items())
     address = published.where(F.col("request_id") == 1).first()["address"]
     assert address == "1  Made-up Road Nowhere,  None, Testland"
+
+
+def test_produce_run_with_nothing_fetched_returns_an_empty_result(spark):
+    from profileflow.plans.producer import ProducerOutputs
+    from profileflow.streaming.fetch import produce_run
+
+    run = new_run_dir(spark, "run")
+    out = produce_run(spark, URL, "manual__idle", ProducerOutputs.under(run), run, per_batch=5, max_requests=0, transport=TRANSPORT)
+    assert out.count() == 0
+    assert out.columns[0] == "request_id" and len(out.columns) == 12
