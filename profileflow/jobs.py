@@ -59,16 +59,20 @@ FROM parsed
 
 # Separators of the address parts: two spaces, one space, comma and two spaces, comma and space.
 _ADDRESS_SEPARATORS = ("  ", " ", ",  ", ", ")
-_ADDRESS_PARTS = [f"coalesce(json_extract_string(doc, '$.results[0]{leaf[1:]}'), 'None')" for leaf in schemas.ADDRESS_LEAVES]
+_ADDRESS_PARTS = [
+    f"coalesce(json_extract_string(doc, '$.results[0]{leaf[1:]}'), 'None')" for leaf in schemas.ADDRESS_LEAVES
+]
 _ADDRESS_SQL = " || ".join(
     [f"{part} || '{sep}'" for part, sep in zip(_ADDRESS_PARTS, _ADDRESS_SEPARATORS)] + [_ADDRESS_PARTS[-1]]
 )
 
 # The 11 flat fields of a kept profile, computed from the parsed body.
+def _leaf_sql(name: str) -> str:
+    return f"json_extract_string(doc, '$.results[0]{schemas.PROFILE_LEAVES[name][1:]}')"
+
+
 FLAT_FIELDS_SQL = ",\n  ".join(
-    (_ADDRESS_SQL if name == "address" else f"json_extract_string(doc, '$.results[0]{schemas.PROFILE_LEAVES[name][1:]}')")
-    + f" AS {name}"
-    for name in schemas.MESSAGE_FIELDS
+    (_ADDRESS_SQL if name == "address" else _leaf_sql(name)) + f" AS {name}" for name in schemas.MESSAGE_FIELDS
 )
 
 # Requests started no later than 60 seconds after their run's start.
@@ -128,6 +132,7 @@ SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestam
 FROM user_messages WHERE topic = 'users_created'
 """
 
+
 def read_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct message of the users topic, all seven source columns as stored."""
     return cons.distinct_messages(landed_topic(spark, tables_dir))
@@ -165,6 +170,7 @@ SELECT "partition", "offset",
 FROM h
 """
 
+
 def assign_id_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct message's position and its replay-proof id."""
     messages = cons.distinct_messages(landed_topic(spark, tables_dir))
@@ -182,6 +188,7 @@ def assign_id_random(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Row writes in the table's column order.
 WRITES_IN_TABLE_ORDER_SQL = f"SELECT {STORED_COLUMNS_SQL} FROM user_writes"
 
+
 def conform_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row write lined up with the table's columns by name, in table order."""
     return cons.conform_to_table(load(spark, tables_dir, "user_writes"))
@@ -196,6 +203,7 @@ def encode_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Encoding then parsing gives back every stored record exactly.
 STORED_RECORDS_SQL = f"SELECT {STORED_COLUMNS_SQL} FROM created_users"
 
+
 def encode_parse_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored records encoded as the producer does and parsed back as the consumer does."""
     users = load(spark, tables_dir, "created_users")
@@ -222,6 +230,7 @@ SELECT topic, "partition", "offset", count(*) AS copies FROM user_messages
 GROUP BY topic, "partition", "offset" HAVING count(*) > 1
 """
 
+
 def replayed_topic_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message positions stored on more than one row."""
     return reports.replayed_topic_rows(landed_topic(spark, tables_dir, topic=None))
@@ -237,6 +246,7 @@ SELECT value, count(*) AS messages, CAST(count(DISTINCT "partition") AS INTEGER)
 FROM m GROUP BY value HAVING count(*) > 1
 """
 
+
 def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads published at more than one offset."""
     return reports.repeated_payloads(landed_topic(spark, tables_dir))
@@ -255,6 +265,7 @@ SELECT "partition", min("offset") AS earliest_offset, max("offset") AS latest_of
 FROM user_messages WHERE topic = 'users_created' GROUP BY "partition"
 """
 
+
 def topic_partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset range and missing offsets per topic partition."""
     return reports.topic_partition_offsets(landed_topic(spark, tables_dir))
@@ -271,6 +282,7 @@ def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Rows of the stored table.
 STORED_ROW_COUNT_SQL = "SELECT count(*) AS count FROM created_users"
 
+
 def count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of records stored in the keyed user table as landed."""
     return count_table_rows(load(spark, tables_dir, "created_users"))
@@ -311,6 +323,7 @@ WITH w AS (
 SELECT {STORED_COLUMNS_SQL} FROM w QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC) = 1
 """
 
+
 def upsert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row writes appended with their versions and read back as one row per key."""
     table = ensure_table(
@@ -382,6 +395,7 @@ LANDED_USER_COUNT_SQL = """
 SELECT count(*) AS count FROM (SELECT DISTINCT "partition", "offset" FROM user_messages WHERE topic = 'users_created')
 """
 
+
 def count_landed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many users have landed once the consumer has loaded the whole topic."""
     return count_table_rows(consume_users(spark, tables_dir))
@@ -420,6 +434,7 @@ IN_TIME_REQUEST_IDS_SQL = IN_TIME_REQUESTS_SQL.format(
     inner="SELECT * FROM api_responses QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY request_id) = 1"
 ).replace("SELECT r.*", "SELECT r.request_id, r.run_id, r.requested_at")
 
+
 def bounded_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests made before each run's 60-second stop."""
     responses = load(spark, tables_dir, "api_responses").select("request_id", "run_id", "requested_at")
@@ -435,9 +450,11 @@ def unwrap_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Kept requests with their body as given.
 KEPT_REQUESTS_SQL = f"SELECT request_id, run_id, body FROM ({CHECKED_REQUESTS_SQL}) WHERE reason IS NULL"
 
+
 def skip_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses that pass the fetch, parse and field checks, unchanged."""
-    return prod.distinct_requests(prod.skip_bad_records(_checked(spark, tables_dir)).select("request_id", "run_id", "body"))
+    kept = prod.skip_bad_records(_checked(spark, tables_dir))
+    return prod.distinct_requests(kept.select("request_id", "run_id", "body"))
 
 
 # Rejected requests with the reason for each.
@@ -445,6 +462,7 @@ REJECTED_REQUESTS_SQL = (
     f"SELECT request_id, run_id, http_status, error, reason FROM ({CHECKED_REQUESTS_SQL}) WHERE reason IS NOT NULL"
 )
 
+
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected responses with their reason, written to a quarantine and read back."""
     path = new_run_dir(spark, "quarantine") + "/quarantine"
@@ -455,13 +473,17 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The 11 flat fields of every kept profile.
 FLAT_PROFILES_SQL = f"SELECT request_id, {FLAT_FIELDS_SQL} FROM ({CHECKED_REQUESTS_SQL}) WHERE reason IS NULL"
 
+
 def flatten_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 11 flat fields of every kept profile."""
     return prod.distinct_requests(prod.flatten_user(prod.skip_bad_records(_checked(spark, tables_dir))))
 
 
 # The address text of every kept profile.
-PROFILE_ADDRESSES_SQL = f"SELECT request_id, {_ADDRESS_SQL} AS address FROM ({CHECKED_REQUESTS_SQL}) WHERE reason IS NULL"
+PROFILE_ADDRESSES_SQL = (
+    f"SELECT request_id, {_ADDRESS_SQL} AS address FROM ({CHECKED_REQUESTS_SQL}) WHERE reason IS NULL"
+)
+
 
 def format_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The producer's address text of every kept profile."""
@@ -488,6 +510,7 @@ FROM producer_runs p LEFT JOIN c ON c.run_id = p.run_id
 GROUP BY p.run_id
 """
 
+
 def producer_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: requests, late, kept and rejects by reason."""
     return reports.producer_run_report(_responses(spark, tables_dir), load(spark, tables_dir, "producer_runs"))
@@ -500,6 +523,7 @@ PUBLISHED_PROFILES_SQL = (
     + ") WHERE reason IS NULL"
 )
 
+
 def produce_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily producer over all landed responses: the records it published."""
     outputs = ProducerOutputs.under(new_run_dir(spark, "produce"))

@@ -1,8 +1,9 @@
 """Consumer transforms: from topic messages to rows of the keyed table.
 
 The chain is four projections (cast the value to text, parse it against a
-fixed schema, promote the fields, set the id) plus a by-name conform step. The id inputs (topic, partition, offset) are taken before the
-value is decoded, so a stable id survives the projection that drops them.
+fixed schema, promote the fields, set the id) plus a by-name conform step.
+The id inputs (topic, partition, offset) are taken before the value is
+decoded, so a stable id survives the projection that drops them.
 """
 
 from __future__ import annotations

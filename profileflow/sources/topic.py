@@ -152,7 +152,8 @@ def publish(
         F.spark_partition_id().alias("_task"),
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias("_row"),
     )
-    per_task = {int(r["_task"]): int(r["n"]) for r in tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("n")).collect()
+    per_task = {int(r["_task"]): int(r["n"]) for r in counts}
     starts = []
     next_offset = {p: ends.get(p, -1) + 1 for p in range(partitions)}
     for task in sorted(per_task):

@@ -5,8 +5,6 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import functions as F
-
 from profileflow import schemas
 from profileflow.operators import consumer as cons
 
@@ -46,7 +44,8 @@ def messages(spark, values):
 
 def test_parse_is_permissive_and_never_rejects(spark):
     df = messages(spark, [v for v, _ in PARSE_CASES])
-    parsed = cons.expand_record(cons.parse_json(cons.decode_value(df, ("offset", "partition")), keep=("offset", "partition")), ("offset", "partition"))
+    keep = ("offset", "partition")
+    parsed = cons.expand_record(cons.parse_json(cons.decode_value(df, keep), keep=keep), keep)
     got = {(r["partition"], r["offset"]): r.asDict() for r in parsed.collect()}
     assert len(got) == len(PARSE_CASES)
     for i, (_, expected) in enumerate(PARSE_CASES):
@@ -109,4 +108,3 @@ def test_transforms_stay_on_the_jvm(spark):
     df = messages(spark, ['{"email":"a"}'])
     plan = cons.messages_to_rows(df)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None

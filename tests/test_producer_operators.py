@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime
 import json
 
-from pyspark.sql import functions as F
-
 from profileflow.operators import producer as prod
 
 # A made-up profile in the shape the API returns; every value is invented for the test.
