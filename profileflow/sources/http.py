@@ -2,8 +2,9 @@
 
 ``spark.read.format("profile_http")`` issues one GET per request number in
 ``[first, first + count)``. The range is split into ``partitions`` slices, each
-fetched by one task on an executor, so ``partitions`` is also the number of
-requests in flight. Every request yields one row, including failed ones: a
+fetched by one task on an executor; with ``threads`` a task keeps that many
+requests in flight, so ``partitions * threads`` bounds the load on the
+endpoint. Every request yields one row, including failed ones: a
 transport failure gives a null body and the error text, an HTTP error status
 gives the status and the body as sent. Nothing is dropped here; the
 producer's checks decide what to keep.
@@ -119,14 +120,37 @@ def _arrow_schema():
     )
 
 
+def _rows(partition: RequestRange, options: dict) -> Iterator[tuple]:
+    """One row per request of the slice, in request order.
+
+    With ``threads`` above 1 the slice is fetched in windows of ``threads``
+    sub-ranges at a time, each on its own thread, so that many requests are
+    in flight per task while memory stays bounded by one window.
+    """
+    transport = load_transport(options.get("transport", DEFAULT_TRANSPORT))
+    threads = max(1, int(options.get("threads", 1)))
+    if threads == 1:
+        yield from transport(range(partition.start, partition.end), options)
+        return
+    from concurrent.futures import ThreadPoolExecutor
+
+    step = max(1, min(ARROW_BATCH_ROWS, (partition.end - partition.start + threads - 1) // threads))
+    window = step * threads
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for lo in range(partition.start, partition.end, window):
+            hi = min(partition.end, lo + window)
+            chunks = [range(a, min(hi, a + step)) for a in range(lo, hi, step)]
+            for rows in pool.map(lambda ids: list(transport(ids, options)), chunks):
+                yield from rows
+
+
 def _fetch(partition: RequestRange, options: dict):
     """Rows of one slice as Arrow record batches of up to ARROW_BATCH_ROWS rows."""
     import pyarrow as pa
 
-    transport = load_transport(options.get("transport", DEFAULT_TRANSPORT))
     schema = _arrow_schema()
     chunk: list[tuple] = []
-    for row in transport(range(partition.start, partition.end), options):
+    for row in _rows(partition, options):
         chunk.append(row)
         if len(chunk) >= ARROW_BATCH_ROWS:
             yield pa.RecordBatch.from_pylist([dict(zip(_FETCH_FIELDS, r)) for r in chunk], schema=schema)

@@ -29,6 +29,12 @@ def test_batch_fetch_yields_one_row_per_request(spark):
     assert {r.http_status for r in rows if r.request_id == 11} == {503}
 
 
+def test_threads_keep_one_row_per_request_in_order(spark):
+    df = fetch_records(spark, URL, 57, first=3, partitions=2, transport=TRANSPORT, threads=4)
+    rows = df.collect()
+    assert [r.request_id for r in rows] == list(range(3, 60))
+
+
 def test_stream_stops_at_budget_and_resumes_after_landed(spark):
     run = new_run_dir(spark, "fetch")
     landing, checkpoint = f"{run}/landing", f"{run}/checkpoint"
