@@ -71,3 +71,13 @@ def run_available(
         query.stop()
         raise TimeoutError(f"stream {query.id} did not finish within {timeout_seconds} s")
     return query
+
+
+def observed_metrics(query: StreamingQuery) -> dict[str, dict]:
+    """Metrics the last micro-batch observed, by observation name.
+
+    The producer's checks observe per-reason counts (``producer_checks_*``) and
+    report them here for every batch of a streaming producer.
+    """
+    progress = query.lastProgress or {}
+    return {name: row.asDict() for name, row in (progress.get("observedMetrics") or {}).items()}

@@ -18,6 +18,7 @@ from profileflow.sources.table import ensure_table
 from profileflow.sources.topic import read_topic, stream_topic
 from profileflow.streaming.consumer import run_table_writer, run_users_consumer, start_topic_consumer
 from profileflow.streaming.producer import run_stream_producer
+from profileflow.streaming.runner import observed_metrics
 
 
 def topic_rows(spark, start, n):
@@ -102,7 +103,9 @@ def test_stream_producer_publishes_a_late_copy_once(spark):
     def stream():
         return spark.readStream.schema(schemas.RESPONSE_SCHEMA).parquet(src)
 
-    run_stream_producer(stream(), runs, outputs, f"{run}/cp")
+    query = run_stream_producer(stream(), runs, outputs, f"{run}/cp")
+    checks = [m for name, m in observed_metrics(query).items() if name.startswith("producer_checks_")]
+    assert checks and checks[0]["responses"] == 5 and checks[0]["kept"] == 5
     write_batch(_responses(spark, [3, 4, 5, 61, 70], start), src, "2")
     run_stream_producer(stream(), runs, outputs, f"{run}/cp")
     published = read_topic(spark, outputs.topic)
