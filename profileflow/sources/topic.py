@@ -11,11 +11,13 @@ numbering: a count per Spark task, then a broadcast of each task's start offset
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from profileflow import schemas
+from profileflow.session import path_exists, write_small_file
 
 # Partitions of a topic created by a publish, as a broker's default would give it.
 DEFAULT_PARTITIONS = 6
@@ -97,6 +99,9 @@ def publish_kafka(values: DataFrame, bootstrap_servers: str, topic: str = schema
 
 OFFSETS_DIR = "_offsets"
 
+# One index row per published batch and partition: the last offset it holds.
+INDEX_SCHEMA = "topic string, partition int, last_offset bigint"
+
 
 def _index_path(path: str) -> str:
     return f"{path.rstrip('/')}/{OFFSETS_DIR}"
@@ -109,14 +114,12 @@ def _existing_ends(spark: SparkSession, path: str, topic: str, batch: str) -> di
     and partition), so this reads a few rows however large the topic is. A
     topic without an index is scanned.
     """
-    try:
-        stored = spark.read.parquet(_index_path(path))
-    except AnalysisException:
-        try:
-            stored = spark.read.parquet(path)
-        except AnalysisException:
-            return {}
-        stored = stored.withColumnRenamed("offset", "last_offset")
+    if path_exists(spark, _index_path(path)):
+        stored = spark.read.schema(INDEX_SCHEMA).json(_index_path(path))
+    elif path_exists(spark, path):
+        stored = spark.read.parquet(path).withColumnRenamed("offset", "last_offset")
+    else:
+        return {}
     if "batch" in stored.columns:
         stored = stored.where(F.col("batch") != batch)
     rows = stored.where(F.col("topic") == topic).groupBy("partition").agg(F.max("last_offset").alias("end")).collect()
@@ -167,10 +170,14 @@ def publish(
     start_df = spark.createDataFrame(starts, "_task int, partition int, _start bigint")
     # The planned offset ranges go to the index before the messages are written:
     # a crash in between leaves a gap, never two messages at one offset.
-    planned = [(topic, p, next_offset[p] - 1) for p in range(partitions) if next_offset[p] > ends.get(p, -1) + 1]
-    spark.createDataFrame(planned, "topic string, partition int, last_offset bigint").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(f"{_index_path(path)}/batch={batch}")
+    planned = [
+        {"topic": topic, "partition": p, "last_offset": next_offset[p] - 1}
+        for p in range(partitions)
+        if next_offset[p] > ends.get(p, -1) + 1
+    ]
+    write_small_file(
+        spark, f"{_index_path(path)}/batch={batch}/offsets.json", "".join(json.dumps(r) + "\n" for r in planned)
+    )
     partition = F.pmod(F.col("_row") + F.col("_task"), F.lit(partitions)).cast("int")
     messages = (
         tagged.withColumn("partition", partition)
