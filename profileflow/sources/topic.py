@@ -112,7 +112,8 @@ def _existing_ends(spark: SparkSession, path: str, topic: str, batch: str) -> di
 
     Topics written by :func:`publish` keep an offset index (one row per batch
     and partition), so this reads a few rows however large the topic is. A
-    topic without an index is scanned.
+    topic without an index is scanned; a topic should be written either by
+    :func:`publish` alone or not by it at all.
     """
     if path_exists(spark, _index_path(path)):
         stored = spark.read.schema(INDEX_SCHEMA).json(_index_path(path))
@@ -136,8 +137,9 @@ def publish(
 ) -> DataFrame:
     """Append one message per row of `values` to the Parquet topic at `path`.
 
-    `values` has a binary `value` column and optionally a binary `key`; keyless
-    rows are spread round-robin over `partitions`. Messages get offsets that are
+    `values` has a binary `value` column and optionally a binary `key`. Rows
+    are spread round-robin over `partitions` (the producer's messages carry no
+    key; a key is stored as data and does not choose the partition). Messages get offsets that are
     unique and rising within each partition, continuing after those already
     stored (found in the topic's offset index). Publishing the same `batch`
     again replaces that batch with the same messages at the same offsets.
