@@ -47,8 +47,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a few lines of text to `path` from the driver, replacing any earlier file.
+def write_small_file(spark: SparkSession, path: str, data: str | bytes) -> None:
+    """Write a small file (text or bytes) to `path` from the driver, replacing any earlier file.
 
     For metadata of a handful of rows, where a Spark job would cost more than
     the write. On object stores the file appears whole or not at all.
@@ -58,6 +58,42 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     out = fs.create(hadoop_path, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(data.encode("utf-8") if isinstance(data, str) else data))
     finally:
         out.close()
+
+
+_SHIPPED: dict[str, set[str]] = {}
+
+
+def ship_package(spark: SparkSession, package: str) -> None:
+    """Make the top-level Python package `package` importable by executors, as ``--py-files`` would.
+
+    The package's ``.py`` files are zipped in memory, written under the shared
+    root and added to the session with ``addPyFile``, once per application.
+    Packages that executors can already import (installed on the cluster) lose
+    nothing by being shipped as well.
+    """
+    import importlib
+    import io
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    done = _SHIPPED.setdefault(app, set())
+    if package in done:
+        return
+    module = importlib.import_module(package)
+    folder = os.path.dirname(os.path.abspath(module.__file__))
+    base = os.path.dirname(folder)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for root, _, files in os.walk(folder):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    archive.write(full, os.path.relpath(full, base))
+    target = f"{new_run_dir(spark, 'pyfiles')}/{package}.zip"
+    write_small_file(spark, target, buffer.getvalue())
+    spark.sparkContext.addPyFile(target)
+    done.add(package)

@@ -227,14 +227,30 @@ class ProfileHttpDataSource(DataSource):
         return HttpStreamReader(self.options)
 
 
-def register(spark) -> None:
-    """Make ``format("profile_http")`` available in this session."""
+def register(spark, transport: str = DEFAULT_TRANSPORT) -> None:
+    """Make ``format("profile_http")`` available in this session.
+
+    The source's package and the transport's top-level package are shipped to
+    executors, which import them to fetch, and the source's classes are
+    pickled by value for the process that plans a stream.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    from profileflow.session import ship_package
+
+    ship_package(spark, __name__.split(".")[0])
+    ship_package(spark, transport.partition(":")[0].split(".")[0])
+    # The stream source is planned in a Python process that gets no shipped
+    # files, so this module's classes travel with the plan instead.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(ProfileHttpDataSource)
 
 
 def fetch_records(spark, url: str, count: int, first: int = 0, partitions: int = DEFAULT_PARTITIONS, **options):
     """A batch of `count` requests to `url` as a DataFrame (request_id, ..., body, error)."""
-    register(spark)
+    register(spark, str(options.get("transport", DEFAULT_TRANSPORT)))
     opts = {"url": url, "count": str(count), "first": str(first), "partitions": str(partitions)}
     opts.update({k: str(v) for k, v in options.items()})
     return spark.read.format(FORMAT).options(**opts).load()
@@ -242,7 +258,7 @@ def fetch_records(spark, url: str, count: int, first: int = 0, partitions: int =
 
 def fetch_stream(spark, url: str, first: int = 0, partitions: int = DEFAULT_PARTITIONS, **options):
     """Requests to `url` as a stream, paced by ``per_batch`` and bounded by a budget or deadline."""
-    register(spark)
+    register(spark, str(options.get("transport", DEFAULT_TRANSPORT)))
     opts = {"url": url, "first": str(first), "partitions": str(partitions)}
     opts.update({k: str(v) for k, v in options.items()})
     return spark.readStream.format(FORMAT).options(**opts).load()
