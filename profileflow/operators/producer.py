@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from profileflow import schemas
@@ -73,7 +73,7 @@ def _first_result(doc: Column) -> Column:
     return F.try_variant_get(doc, "$.results[0]", "variant")
 
 
-def check_responses(responses: DataFrame) -> DataFrame:
+def check_responses(responses: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Add `doc`, `user` and `reject_reason` to each response.
 
     `doc` is the body as a Variant when it is exactly one JSON value, `user` the
@@ -90,7 +90,9 @@ def check_responses(responses: DataFrame) -> DataFrame:
     The HTTP status never decides.
 
     The result ends in an observation of how many responses each check
-    rejected (named ``producer_checks_<id>``, reported to query listeners).
+    rejected: `observation` when given (read it with ``observation.get`` after
+    an action), else one named ``producer_checks_<id>`` reported to query
+    listeners and to a stream's progress.
     It also stops the optimizer from copying the parse into the filters that
     usually follow, so each body is parsed exactly once.
     """
@@ -109,7 +111,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     checked = with_doc.withColumn("reject_reason", reason)
     counts = [F.count(F.lit(1)).alias("responses"), F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("kept")]
     counts += [F.count(F.when(F.col("reject_reason") == r, 1)).alias(r) for r in schemas.REJECT_REASONS]
-    return checked.observe(f"producer_checks_{uuid.uuid4().hex[:12]}", *counts)
+    return checked.observe(observation or f"producer_checks_{uuid.uuid4().hex[:12]}", *counts)
 
 
 def skip_bad_records(checked: DataFrame) -> DataFrame:

@@ -143,3 +143,15 @@ def test_distinct_requests_drops_copies(spark):
 def test_checks_stay_on_the_jvm(spark):
     plan = prod.check_responses(responses(spark))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_check_counts_are_observed(spark):
+    from pyspark.sql import Observation
+
+    counts = Observation("checks")
+    checked = prod.check_responses(responses(spark), observation=counts)
+    checked.write.format("noop").mode("overwrite").save()
+    got = counts.get
+    expected = [reason for _, _, _, reason in CASES]
+    assert got["responses"] == len(CASES) and got["kept"] == expected.count(None)
+    assert all(got[r] == expected.count(r) for r in ("fetch_error", "not_json", "no_results", "missing_field"))
