@@ -48,3 +48,15 @@ def test_values_survive_publishing(spark):
     path = new_run_dir(spark, "topic")
     published = publish(values(spark, 20), path, "b", partitions=2)
     assert sorted(bytes(r[0]).decode() for r in published.select("value").collect()) == sorted(str(i) for i in range(20))
+
+
+def test_kafka_writes_fail_loudly_without_a_connector(spark):
+    import pytest
+
+    from profileflow.sources.topic import publish_kafka, read_kafka
+
+    values = spark.createDataFrame([(b"v",)], "value binary")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        publish_kafka(values, "broker.invalid:9092")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        read_kafka(spark, "broker.invalid:9092")
