@@ -193,6 +193,7 @@ def ensure_table(
             f"USING parquet PARTITIONED BY ({_q(BATCH_COL)}) LOCATION {_sql_text(path)}"
         )
         if path_exists(spark, path):
+            log.info("taking over the keyed table stored at %s", path)
             spark.sql(f"ALTER TABLE {table.writes_table} RECOVER PARTITIONS")
     others = [f.name for f in schema.fields if f.name != key]
     newest = ", ".join(_q(n) for n in [VERSION_COL] + others)
