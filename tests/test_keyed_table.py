@@ -88,3 +88,13 @@ def test_compact_keeps_contents(spark):
     table.compact()
     assert sorted(map(tuple, table.read().collect())) == before
     assert spark.table(table.writes_table).count() == 2
+
+
+def test_write_errors_surface(spark):
+    import pytest
+
+    table = new_table(spark)
+    bad = spark.createDataFrame([("k", "not-a-number")], "id string, version string")
+    with pytest.raises(Exception):
+        table.write(bad, "bad", version="version")
+    assert table.read().count() == 0
