@@ -92,21 +92,26 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """Path of one landed table for a file stream, which takes a single file only where a pattern names it."""
+    return f"{table_path(tables_dir, name)[:-1]}[t]"
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """One landed table read as a file stream."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return spark.readStream.schema(schema).parquet(stream_path(tables_dir, name))
 
 
 def landed_topic(spark: SparkSession, tables_dir: str, topic: str | None = schemas.USERS_TOPIC) -> DataFrame:
     """The landed messages of `topic` (of every topic when None), all rows, copies included."""
     if topic is None:
         return spark.read.schema(schemas.TOPIC_SCHEMA).parquet(table_path(tables_dir, "user_messages"))
-    return read_topic(spark, tables_dir, topic, glob="user_messages.parquet")
+    return read_topic(spark, table_path(tables_dir, "user_messages"), topic)
 
 
 def landed_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed users topic as a stream from the earliest offset."""
-    return stream_topic(spark, tables_dir, schemas.USERS_TOPIC, glob="user_messages.parquet")
+    return stream_topic(spark, stream_path(tables_dir, "user_messages"), schemas.USERS_TOPIC)
 
 
 def new_users_table(spark: SparkSession, label: str) -> KeyedTable:
@@ -115,7 +120,7 @@ def new_users_table(spark: SparkSession, label: str) -> KeyedTable:
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prod.spread_for_cpu(load(spark, tables_dir, "api_responses"))
+    return load(spark, tables_dir, "api_responses")
 
 
 def _checked(spark: SparkSession, tables_dir: str) -> DataFrame:

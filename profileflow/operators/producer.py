@@ -20,29 +20,6 @@ from profileflow.functions.json_codec import strict_document
 RUN_SECONDS = 60
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """`df` spread round-robin over the session's default parallelism when it arrives in fewer partitions.
-
-    Parsing is the expensive step of the producer. A batch input read from a
-    few large files has few splits; spreading the scan first lets the parse use
-    every core. Apply it to a scan: counting the partitions of a plan that
-    holds a broadcast join would run the broadcast. Inputs that are already split wider, and streams, are left as
-    they are. Round-robin placement keeps a large group of copies from landing
-    in one task.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the plan's partitions are left as they are.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def distinct_requests(responses: DataFrame) -> DataFrame:
     """One row per request_id; landed copies of a request are exact, so any one will do."""
     return responses.dropDuplicates(["request_id"])

@@ -30,7 +30,6 @@ from profileflow.operators.producer import (
     check_responses,
     distinct_requests,
     profile_fields,
-    spread_for_cpu,
 )
 from profileflow.sources.batches import read_batch, write_batch
 from profileflow.sources.topic import DEFAULT_PARTITIONS, publish
@@ -114,7 +113,15 @@ def produce_batch(
     topic: str = schemas.USERS_TOPIC,
     partitions: int = DEFAULT_PARTITIONS,
     seconds: int = RUN_SECONDS,
+    parse_partitions: int | None = None,
 ) -> DataFrame:
-    """Run the producer over landed `responses`; return the published records."""
-    records = distinct_requests(checked_records(spread_for_cpu(responses), runs, seconds))
+    """Run the producer over landed `responses`; return the published records.
+
+    Parsing is the expensive step. Where the responses lie in fewer files than
+    there are cores, `parse_partitions` deals them out first, at the price of
+    shuffling all bodies; by default each task parses what it reads.
+    """
+    if parse_partitions:
+        responses = responses.repartition(parse_partitions)
+    records = distinct_requests(checked_records(responses, runs, seconds))
     return land_records(records, outputs, batch, topic, partitions)

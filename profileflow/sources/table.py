@@ -21,6 +21,7 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ BATCH_COL = "_batch"
 # Version given to rows that already existed when a table was taken over: older than any write.
 EXISTING_VERSION = -(2**63)
 
+# Added to the time of writes that carry no version, which makes them older than all that do.
+UNVERSIONED = -(2**62)
+
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -48,8 +52,11 @@ def _sql_text(value: str) -> str:
 
 
 def write_time_version() -> Column:
-    """A version for writes that carry none: the write time in microseconds."""
-    return F.unix_micros(F.current_timestamp())
+    """A version for writes that carry none: later ones win among themselves, and any write with a version wins over them.
+
+    So a replayed or repeated load never undoes an upsert.
+    """
+    return F.unix_micros(F.current_timestamp()) + F.lit(UNVERSIONED)
 
 
 @dataclass(frozen=True)
@@ -131,34 +138,41 @@ class KeyedTable:
     def compact(self, batch: str | None = None) -> None:
         """Rewrite the log as one snapshot batch holding only the newest write per key.
 
-        The snapshot is written first and older batches are dropped from the
-        catalog after, so a failure in between leaves a readable table with the
-        same contents. The table is external: the dropped batches' files stay
-        on storage for a retention job to remove, and recovering them later
-        changes no row, since the snapshot holds the newest versions.
+        The snapshot covers the batches found at the start; one written meanwhile
+        stays as it is. Refused writes are carried over. The snapshot is written
+        first and the batches it covers are dropped from the catalog after, so a
+        failure in between leaves a readable table with the same contents. The
+        table is external: the dropped batches' files stay on storage for a
+        retention job to remove, and recovering them later changes no row, since
+        the snapshot holds the newest versions.
         """
         batch = batch or f"snapshot-{uuid.uuid4().hex}"
-        latest = self._latest_writes().checkpoint() if self.spark.sparkContext.getCheckpointDir() else None
-        if latest is None:
+        if not self.spark.sparkContext.getCheckpointDir():
             raise ValueError("compact needs spark.checkpoint.dir to cut the snapshot's lineage")
-        old = [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.writes_table}").collect()]
-        self.write(latest, batch, VERSION_COL)
-        for spec in old:
-            value = spec.split("=", 1)[1]
-            if value != batch:
+        old = self.batches()
+        writes = self.spark.table(self.writes_table).where(F.col(BATCH_COL).isin(old))
+        latest = self._latest_writes(writes)
+        refused = writes.where(F.col(self.key).isNull()).select(latest.columns)
+        self.write(latest.unionByName(refused).checkpoint(), batch, VERSION_COL)
+        for name in old:
+            if name != batch:
                 self.spark.sql(
-                    f"ALTER TABLE {self.writes_table} DROP IF EXISTS PARTITION ({_q(BATCH_COL)} = {_sql_text(value)})"
+                    f"ALTER TABLE {self.writes_table} DROP IF EXISTS PARTITION ({_q(BATCH_COL)} = {_sql_text(name)})"
                 )
 
+    def batches(self) -> list[str]:
+        """The names of the batches in the log."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.writes_table}").collect()
+        return [unquote(r[0].split("=", 1)[1]) for r in rows]
+
     def _log_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [T.StructField(VERSION_COL, T.LongType(), True)])
 
-    def _latest_writes(self) -> DataFrame:
+    def _latest_writes(self, writes: DataFrame) -> DataFrame:
         names = [f.name for f in self.schema.fields if f.name != self.key]
         newest = F.max(F.struct(F.col(VERSION_COL), *[F.col(n) for n in names])).alias("w")
         return (
-            self.spark.table(self.writes_table)
-            .where(F.col(self.key).isNotNull())
+            writes.where(F.col(self.key).isNotNull())
             .groupBy(self.key)
             .agg(newest)
             .select(self.key, *[F.col("w")[n].alias(n) for n in names], F.col("w")[VERSION_COL].alias(VERSION_COL))
@@ -217,27 +231,6 @@ def count_rows(table: DataFrame) -> DataFrame:
     return table.agg(F.count(F.lit(1)).alias("count"))
 
 
-def latest_per_key(writes: DataFrame, key: str = "id", version: str = "version") -> DataFrame:
-    """Newest write per non-null key, whole row, read straight from a write log.
-
-    One aggregation keyed on `key`; its partial step runs before the shuffle, so
-    a key with very many writes costs one row per task on the wire.
-    """
-    others = [c for c in writes.columns if c not in (key, version)]
-    newest = F.max(F.struct(F.col(version), *[F.col(c) for c in others])).alias("w")
-    return (
-        writes.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(newest)
-        .select(key, F.col("w")[version].alias(version), *[F.col("w")[c].alias(c) for c in others])
-    )
-
-
-def refused_writes(writes: DataFrame, key: str = "id") -> DataFrame:
-    """Writes that an upsert refuses: those whose key is null."""
-    return writes.where(F.col(key).isNull())
-
-
 # Data source name of the Cassandra connector for Spark.
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 

@@ -4,20 +4,20 @@ A Parquet topic is a folder holding the columns of Spark's Kafka source (key,
 value, topic, partition, offset, timestamp, timestampType). Each publish writes
 its own ``batch=<name>`` sub-folder and replaces it when repeated, so a retried
 publish neither loses nor repeats a message. Offsets are assigned per topic
-partition, contiguous and rising across publishes, by a distributed two-pass
-numbering: a count per Spark task, then a broadcast of each task's start offset
-(one row per task and topic partition, so its size is bounded by the task count).
+partition, contiguous and rising across publishes. The messages are stored once
+with the task and row they came from, then counted and numbered from that copy,
+so both passes see the same rows whatever executors come or go.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profileflow import schemas
-from profileflow.session import path_exists, write_small_file
+from profileflow.session import path_exists, staged, write_small_file
 
 # Partitions of a topic created by a publish, as a broker's default would give it.
 DEFAULT_PARTITIONS = 6
@@ -99,32 +99,47 @@ def publish_kafka(values: DataFrame, bootstrap_servers: str, topic: str = schema
 
 OFFSETS_DIR = "_offsets"
 
-# One index row per published batch and partition: the last offset it holds.
-INDEX_SCHEMA = "topic string, partition int, last_offset bigint"
+# One index row per published batch and partition: the offsets it holds.
+INDEX_SCHEMA = "topic string, partition int, first_offset bigint, last_offset bigint, batch string"
 
 
 def _index_path(path: str) -> str:
     return f"{path.rstrip('/')}/{OFFSETS_DIR}"
 
 
-def _existing_ends(spark: SparkSession, path: str, topic: str, batch: str) -> dict[int, int]:
-    """Largest offset per partition of `topic` at `path`, leaving out the batch being replaced.
+def _first_offsets(spark: SparkSession, path: str, topic: str, batch: str, counts: dict[int, int]) -> dict[int, int]:
+    """Where `batch` starts in each partition of `topic`, given its number of messages per partition.
 
-    Topics written by :func:`publish` keep an offset index (one row per batch
-    and partition), so this reads a few rows however large the topic is. A
-    topic without an index is scanned; a topic should be written either by
-    :func:`publish` alone or not by it at all.
+    A batch published before keeps its offsets if it still fits them. Any other
+    batch continues after all offsets given out. Topics written by
+    :func:`publish` keep an offset index, so this reads a few rows however large
+    the topic is. A topic without an index is scanned; a topic should be written
+    either by :func:`publish` alone or not by it at all.
     """
     if path_exists(spark, _index_path(path)):
         stored = spark.read.schema(INDEX_SCHEMA).json(_index_path(path))
     elif path_exists(spark, path):
-        stored = spark.read.parquet(path).withColumnRenamed("offset", "last_offset")
+        stored = read_topic(spark, path, topic).withColumns(
+            {"first_offset": F.col("offset"), "last_offset": F.col("offset"), "batch": F.lit(None).cast("string")}
+        )
     else:
-        return {}
-    if "batch" in stored.columns:
-        stored = stored.where(F.col("batch") != batch)
-    rows = stored.where(F.col("topic") == topic).groupBy("partition").agg(F.max("last_offset").alias("end")).collect()
-    return {int(r["partition"]): int(r["end"]) for r in rows if r["end"] is not None}
+        return {p: 0 for p in counts}
+    own = F.col("batch").eqNullSafe(F.lit(batch))
+    rows = (
+        stored.where(F.col("topic") == topic)
+        .groupBy("partition")
+        .agg(
+            F.max("last_offset").alias("end"),
+            F.min(F.when(own, F.col("first_offset"))).alias("first"),
+            F.max(F.when(own, F.col("last_offset"))).alias("last"),
+        )
+        .collect()
+    )
+    before = {r["partition"]: r for r in rows if r["first"] is not None}
+    if before and all(p in before and n <= before[p]["last"] - before[p]["first"] + 1 for p, n in counts.items()):
+        return {p: before[p]["first"] for p in counts}
+    ends = {r["partition"]: r["end"] for r in rows}
+    return {p: ends.get(p, -1) + 1 for p in counts}
 
 
 def publish(
@@ -142,58 +157,52 @@ def publish(
     key; a key is stored as data and does not choose the partition). Messages get offsets that are
     unique and rising within each partition, continuing after those already
     stored (found in the topic's offset index). Publishing the same `batch`
-    again replaces that batch with the same messages at the same offsets.
-    `values` must read the same rows each time it is evaluated (a table or
-    file scan does); a write failure raises.
+    again replaces that batch, at the offsets it had, also after later batches;
+    a batch that has grown gets new ones. A write failure raises.
 
     Returns the published messages, read back from storage.
     """
     spark = values.sparkSession
-    ends = _existing_ends(spark, path, topic, batch)
     key = F.col("key").cast("binary") if "key" in values.columns else F.lit(None).cast("binary")
+    task = F.spark_partition_id()
+    row = F.monotonically_increasing_id() - F.shiftleft(task.cast("bigint"), 33)
     tagged = values.select(
         key.alias("key"),
         F.col("value").cast("binary").alias("value"),
-        F.spark_partition_id().alias("_task"),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias("_row"),
+        task.alias("_task"),
+        row.alias("_row"),
+        F.pmod(row + task, F.lit(partitions)).cast("int").alias("partition"),
     )
-    counts = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("n")).collect()
-    per_task = {int(r["_task"]): int(r["n"]) for r in counts}
-    starts = []
-    next_offset = {p: ends.get(p, -1) + 1 for p in range(partitions)}
-    for task in sorted(per_task):
-        n = per_task[task]
-        for p in range(partitions):
-            # Row r of the task goes to partition (r + task) % partitions.
-            first_row = (p - task) % partitions
-            taken = 0 if first_row >= n else (n - first_row + partitions - 1) // partitions
-            starts.append((task, p, next_offset[p]))
-            next_offset[p] += taken
-    start_df = spark.createDataFrame(starts, "_task int, partition int, _start bigint")
-    # The planned offset ranges go to the index before the messages are written:
-    # a crash in between leaves a gap, never two messages at one offset.
-    planned = [
-        {"topic": topic, "partition": p, "last_offset": next_offset[p] - 1}
-        for p in range(partitions)
-        if next_offset[p] > ends.get(p, -1) + 1
-    ]
-    write_small_file(
-        spark, f"{_index_path(path)}/batch={batch}/offsets.json", "".join(json.dumps(r) + "\n" for r in planned)
-    )
-    partition = F.pmod(F.col("_row") + F.col("_task"), F.lit(partitions)).cast("int")
-    messages = (
-        tagged.withColumn("partition", partition)
-        .join(F.broadcast(start_df), ["_task", "partition"])
-        .select(
+    target = f"{path.rstrip('/')}/batch={batch}"
+    with staged(tagged, "publish") as messages:
+        taken = messages.groupBy("_task", "partition").agg(F.count(F.lit(1)).alias("n"))
+        counts = {r["partition"]: r["n"] for r in taken.groupBy("partition").agg(F.sum("n").alias("n")).collect()}
+        first = _first_offsets(spark, path, topic, batch, counts)
+        # The planned offset ranges go to the index before the messages are written:
+        # a crash in between leaves a gap, never two messages at one offset.
+        planned = [
+            {"topic": topic, "partition": p, "first_offset": first[p], "last_offset": first[p] + n - 1}
+            for p, n in sorted(counts.items())
+        ]
+        write_small_file(
+            spark, f"{_index_path(path)}/batch={batch}/offsets.json", "".join(json.dumps(r) + "\n" for r in planned)
+        )
+        firsts = spark.createDataFrame(list(first.items()), "partition int, _first bigint")
+        earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+        starts = (
+            taken.withColumn("_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+            .join(firsts, "partition")
+            .select("_task", "partition", (F.col("_first") + F.col("_before")).alias("_start"))
+        )
+        numbered = messages.join(starts, ["_task", "partition"]).select(
             "key",
             "value",
             F.lit(topic).alias("topic"),
             "partition",
+            # A task's rows go to the partitions in turn.
             (F.col("_start") + F.floor(F.col("_row") / partitions)).cast("bigint").alias("offset"),
             (timestamp if timestamp is not None else F.current_timestamp()).alias("timestamp"),
             F.lit(CREATE_TIME).alias("timestampType"),
         )
-    )
-    target = f"{path.rstrip('/')}/batch={batch}"
-    messages.write.mode("overwrite").parquet(target)
+        numbered.write.mode("overwrite").parquet(target)
     return read_topic(spark, target, topic)

@@ -98,3 +98,29 @@ def test_write_errors_surface(spark):
     with pytest.raises(Exception):
         table.write(bad, "bad", version="version")
     assert table.read().count() == 0
+
+
+def test_compaction_keeps_what_is_written_meanwhile(spark, monkeypatch):
+    table = new_table(spark)
+    table.write(users(spark, [row(1), (None, *row(2)[1:])]), "a")
+    table.write(users(spark, [row(1, email="new")]), "b:1 %")
+    latest = type(table)._latest_writes
+
+    def and_a_write(self, writes):
+        self.write(users(spark, [row(3)]), "meanwhile")
+        return latest(self, writes)
+
+    monkeypatch.setattr(type(table), "_latest_writes", and_a_write)
+    table.compact("snapshot")
+    assert sorted(table.batches()) == ["meanwhile", "snapshot"]
+    assert {r.id: r.email for r in table.read().collect()} == {"id1": "new", "id3": "e"}
+    assert table.rejected().count() == 1
+
+
+def test_versioned_writes_win_over_loads_without_versions(spark):
+    table = new_table(spark)
+    table.load_existing(users(spark, [row(1, email="old")]))
+    table.write(users(spark, [row(1, email="loaded")]), "load")
+    table.write(users(spark, [row(1, email="upserted")]), "upsert", version=1_700_000_000_000)
+    table.write(users(spark, [row(1, email="loaded again")]), "again")
+    assert table.read().first().email == "upserted"

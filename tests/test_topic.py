@@ -60,3 +60,25 @@ def test_kafka_writes_fail_loudly_without_a_connector(spark):
         publish_kafka(values, "broker.invalid:9092")
     with pytest.raises(Exception, match="(?i)kafka"):
         read_kafka(spark, "broker.invalid:9092")
+
+
+def test_batches_keep_their_offsets_whatever_their_names(spark):
+    path = new_run_dir(spark, "topic")
+    names = ["007", "7", "1", "b2", "2024-01-01", "all"]
+    for name in names:
+        publish(values(spark, 12), path, name, partitions=3)
+    before = sorted(map(tuple, read_topic(spark, path).select("partition", "offset").collect()))
+    assert len(set(before)) == len(before) == 12 * len(names)
+    publish(values(spark, 12), path, "007", partitions=3)
+    assert sorted(map(tuple, read_topic(spark, path).select("partition", "offset").collect())) == before
+    grown = publish(values(spark, 30), path, "7", partitions=3)
+    assert grown.agg(F.min("offset")).first()[0] == 24
+    assert read_topic(spark, path).select("partition", "offset").distinct().count() == 5 * 12 + 30
+
+
+def test_publishing_loses_nothing_when_the_input_is_split_anew(spark):
+    """The input's rows move to other tasks each time that it is read, as when executors join or leave."""
+    shifting = spark.range(1000).repartition(5, F.rand()).select(F.col("id").cast("string").cast("binary").alias("value"))
+    published = publish(shifting, new_run_dir(spark, "topic"), "b", partitions=4)
+    assert published.select("value").distinct().count() == 1000
+    assert published.select("partition", "offset").distinct().count() == 1000
