@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from profileflow.llm.tables import stored, with_package
+from profileflow.llm.tables import small_batches, stored, with_package
 
 #: Words in a slot.
 BLOCK = 1000
@@ -161,7 +161,7 @@ def mixed_texts(docs: DataFrame, parts: DataFrame, id_col: str = "doc_id", text_
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text")).join(parts, "id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for row in batch.to_pylist():
                 starts = [m.start() for m in re.finditer(rb"[^\x20\x09-\x0D]+", row["text"])] + [len(row["text"])]

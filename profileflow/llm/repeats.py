@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from profileflow.llm.minima import smallest_of_some_span
 from profileflow.llm.simhash import group_starts, whole_groups
-from profileflow.llm.tables import stored, with_package
+from profileflow.llm.tables import small_batches, stored, with_package
 
 ANCHOR = 32
 #: Neighbourhoods with one anchor that a single suffix array takes. Above that, each passage is compared by itself.
@@ -58,7 +58,7 @@ def anchor_rows(docs: DataFrame, least: int) -> DataFrame:
     reach = least - ANCHOR
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 2000):
             rows = []
             for i, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
                 text = text.as_py() or b""
@@ -98,8 +98,8 @@ def intervals(prefixes: np.ndarray, before: np.ndarray, least: int) -> list[tupl
     return found
 
 
-def repeats_within(texts: list[bytes], owners: np.ndarray, starts: np.ndarray, least: int) -> list[tuple[int, int, int, int, int]]:
-    """Maximal repeats of at least `least` bytes among `texts`, as (id, start, end, first id, first start) for all but the first occurrence.
+def repeats_within(texts: list[bytes], owners: np.ndarray, starts: np.ndarray, least: int) -> np.ndarray:
+    """Rows (id, start, end): for each place that starts a maximal repeat of at least `least` bytes, the longest one that also starts earlier.
 
     `owners` and `starts` say which document each text is from and where it begins there.
     """
@@ -120,7 +120,7 @@ def repeats_within(texts: list[bytes], owners: np.ndarray, starts: np.ndarray, l
     _, which, counts = np.unique(hashes[row, at], return_inverse=True, return_counts=True)
     row, at = row[counts[which] > 1], at[counts[which] > 1]
     if not len(row):
-        return []
+        return np.zeros((0, 3), dtype=np.int64)
     padded = np.concatenate([table, np.zeros((len(texts), width), dtype=np.uint8)], axis=1)
     suffixes = np.lib.stride_tricks.sliding_window_view(padded, width, axis=1)
     order = np.argsort(np.ascontiguousarray(suffixes[row, at + 1]).view(f"S{width}").ravel(), kind="stable")
@@ -132,13 +132,33 @@ def repeats_within(texts: list[bytes], owners: np.ndarray, starts: np.ndarray, l
         same = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
         prefixes[lo:hi] = np.minimum(same, np.minimum(sizes[row[lo:hi]] - at[lo:hi], sizes[row[lo - 1 : hi - 1]] - at[lo - 1 : hi - 1]))
     before = np.where(at > 0, table[row, at].astype(np.int64), -1)
-    ids, places, found = owners[row], starts[row] + at, []
+    ids, places = owners[row], starts[row] + at
+    order = np.lexsort((places, ids))
+    rank = np.zeros(len(row), dtype=np.int64)
+    rank[order[1:]] = np.cumsum((ids[order[1:]] != ids[order[:-1]]) | (places[order[1:]] != places[order[:-1]]))
+    longest = np.zeros(len(row), dtype=np.int64)
+    # Intervals come from the inside out, so a longer repeat is there before a shorter one around it.
     for first, last, length in intervals(prefixes, before, least):
-        i, p = ids[first : last + 1], places[first : last + 1]
-        origin = np.lexsort((p, i))[0]
-        later = (i != i[origin]) | (p != p[origin])
-        found += [(a, b, b + length, int(i[origin]), int(p[origin])) for a, b in set(zip(i[later].tolist(), p[later].tolist(), strict=True))]
-    return found
+        inside, ranks = longest[first : last + 1], rank[first : last + 1]
+        inside[(inside == 0) & (ranks != ranks.min())] = length
+    again = longest > 0
+    return np.stack([ids[again], places[again], places[again] + longest[again]], axis=1)
+
+
+def merged(spans: np.ndarray) -> np.ndarray:
+    """Rows (id, start, end) with overlapping and touching spans of an id joined, in order."""
+    if not len(spans):
+        return spans
+    spans = spans[np.lexsort((spans[:, 1], spans[:, 0]))]
+    ids, starts, ends = spans.T
+    new_id = np.concatenate([[True], ids[1:] != ids[:-1]])
+    # Ids take their turn far apart from each other, so that one running maximum serves them all.
+    shift = np.cumsum(new_id) * (int(ends.max()) + 2)
+    reach = np.maximum.accumulate(ends + shift)
+    new = np.concatenate([[True], (starts + shift)[1:] > reach[:-1]])
+    firsts = np.flatnonzero(new)
+    lasts = np.append(firsts[1:], len(spans)) - 1
+    return np.stack([ids[firsts], starts[firsts], reach[lasts] - shift[lasts]], axis=1)
 
 
 def packed(docs: DataFrame) -> DataFrame:
@@ -162,7 +182,7 @@ def partly_equal(docs: DataFrame, places: DataFrame, least: int) -> DataFrame:
     """Repeats (id, start, end) between neighbourhoods that share an anchor but are not equal as a whole."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for row in batch.to_pylist():
                 text = zstandard.decompress(row["packed"]) if row["packed"] else b""
@@ -177,16 +197,17 @@ def partly_equal(docs: DataFrame, places: DataFrame, least: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, ["alone", "anchor"]):
-            found = []
+            found = [np.zeros((0, 3), dtype=np.int64)]
             ids, starts = rows.column("id").to_numpy(), rows.column("start").to_numpy()
             alone, texts = rows.column("alone").to_numpy(), rows.column("text").to_pylist()
             edges = group_starts(rows, ["alone", "anchor"])
             for lo, hi in zip(edges, [*edges[1:], len(ids)], strict=True):
                 if hi - lo > 1 and alone[lo]:
-                    found += [(i, s, s + least) for i, s in sorted(set(zip(ids[lo:hi].tolist(), starts[lo:hi].tolist(), strict=True)))[1:]]
+                    later = sorted(set(zip(ids[lo:hi].tolist(), starts[lo:hi].tolist(), strict=True)))[1:]
+                    found.append(np.array([(i, s, s + least) for i, s in later], dtype=np.int64).reshape(-1, 3))
                 elif hi - lo > 1:
-                    found += [x[:3] for x in repeats_within(texts[lo:hi], ids[lo:hi], starts[lo:hi], least)]
-            yield pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1, 2)], ["id", "start", "end"])
+                    found.append(repeats_within(texts[lo:hi], ids[lo:hi], starts[lo:hi], least))
+            yield pa.record_batch([pa.array(x) for x in merged(np.concatenate(found)).T], ["id", "start", "end"])
 
     rows = with_spans(docs, places).mapInArrow(cut, "anchor bigint, id bigint, start bigint, text binary")
     rows = rows.withColumn("alone", F.col("text").isNull().cast("int"))
@@ -224,18 +245,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spans = stored(repeated_passages(docs, least), "repeats")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for row in batch.to_pylist():
-                text, merged = zstandard.decompress(row["packed"]), []
-                for x in sorted(row["spans"], key=lambda x: x["start"]):
-                    if merged and x["start"] <= merged[-1]["end"]:
-                        merged[-1]["end"] = max(x["end"], merged[-1]["end"])
-                    else:
-                        merged.append(x)
-                edges = [0, *(e for x in merged for e in (x["start"], x["end"])), len(text)]
+                text = zstandard.decompress(row["packed"])
+                spans = merged(np.array([(0, x["start"], x["end"]) for x in row["spans"]], dtype=np.int64))[:, 1:].tolist()
+                edges = [0, *(e for x in spans for e in x), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                rows.append({"id": row["id"], "spans": merged, "kept": kept, "kept_sha256": hashlib.sha256(kept).hexdigest()})
+                rows.append({"id": row["id"], "spans": [{"start": a, "end": b} for a, b in spans], "kept": kept, "kept_sha256": hashlib.sha256(kept).hexdigest()})
             yield pa.RecordBatch.from_pylist(rows, kept_type)
 
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
