@@ -135,7 +135,8 @@ def mix(docs: DataFrame, weights: list[int], total_share: float = 1.5, most_repe
     placed = stored(laid_out(docs, seed), "placed")
     blocks = F.explode(F.expr(f"sequence(start div {BLOCK}, (start + size - 1) div {BLOCK})"))
     parts = placed.where("size > 0").select("id", "source", "size", "start", blocks.alias("block"))
-    slots = schedule(targets).toDF("of", "slot", "filled", "limit")
+    # Stored, so that Spark knows the size of the schedule, which grows with the words, when it plans the join.
+    slots = stored(schedule(targets), "slots").toDF("of", "slot", "filled", "limit")
     parts = parts.join(slots, F.expr("source <=> of and block = filled"))
     from_word = F.greatest(F.lit(0), F.col("block") * BLOCK - F.col("start"))
     to_word = F.least(F.col("size"), F.col("block") * BLOCK + F.col("limit") - F.col("start"))
