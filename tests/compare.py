@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("api_responses", "user_messages", "created_users", "user_writes", "producer_runs", "events")
+TABLES = ("api_responses", "user_messages", "created_users", "user_writes", "producer_runs", "events", "live_messages", "consumer_commits")
 
 
 def _norm(value):
