@@ -22,8 +22,8 @@ DIMENSIONS = 8
 CHARACTERS = (3, 5)
 #: Bytes of a text worked on at once.
 PIECE = 1 << 20
-#: Longest text used for training, in bytes. All texts are scored whole.
-LONGEST_EXAMPLE = 1 << 20
+#: Longest text used for training, in bytes, which bounds the memory for the examples. All texts are scored whole.
+LONGEST_EXAMPLE = 1 << 14
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.zeros(256, dtype=bool)
@@ -84,11 +84,14 @@ def train(texts: list[bytes], labels: np.ndarray, passes: int = 6, rate: float =
     offsets = np.array([0, offset], dtype=np.float32)
     steps = passes * len(texts)
     order = np.concatenate([random.permutation(len(texts)) for _ in range(passes)])
+    # Hashed once for all passes: each text's buckets and how often it has them.
+    hashed = [np.unique(buckets(x).astype(np.int32), return_counts=True) for x in texts]
+    hashed = [(rows, counts.astype(np.float32)) for rows, counts in hashed]
     for step, k in enumerate(order):
-        found = buckets(texts[k])
-        if not len(found):
+        rows, counts = hashed[k]
+        if not len(rows):
             continue
-        mean = vectors[found].mean(axis=0)
+        mean = counts @ vectors[rows] / counts.sum()
         power = np.exp((scores := mean @ layer + offsets) - scores.max())
         slope = power / power.sum()
         slope[int(labels[k])] -= 1
@@ -96,7 +99,6 @@ def train(texts: list[bytes], labels: np.ndarray, passes: int = 6, rate: float =
         back = layer @ slope
         layer -= now * 0.1 * np.outer(mean, slope)
         offsets -= now * 0.01 * slope
-        rows, counts = np.unique(found, return_counts=True)
         vectors[rows] -= (now * counts / counts.max())[:, None].astype(np.float32) * back
     weights = vectors @ (layer[:, 1] - layer[:, 0])
     return weights.astype(np.float32), float(offsets[1] - offsets[0])
