@@ -4,7 +4,8 @@ Each job takes a session and a folder holding ``<table>.parquet`` files
 (api_responses, producer_runs, user_messages, created_users, user_writes,
 events) and returns a DataFrame. Jobs that write (tables, topics, checkpoints)
 do so in a fresh folder under ``spark.checkpoint.dir`` and a fresh catalog
-namespace, so runs never see each other's rows.
+namespace, so runs never see each other's rows. The streaming producer and
+consumer take a `root` folder instead, to go on where their last run stopped.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ from profileflow.streaming.consumer import run_table_writer, run_users_consumer
 from profileflow.streaming.producer import run_stream_producer
 
 
+# Files that a stream takes into one micro-batch: a long backlog is loaded in steps, and a failure repeats only one.
+FILES_PER_BATCH = 1000
+
+
 # Checking SQL (DuckDB dialect) over the landed tables, registered as views
 # under their own names. Each states what the job of the same name returns and
 # is compared with it in the tests.
@@ -98,8 +103,10 @@ def stream_path(tables_dir: str, name: str) -> str:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """One landed table read as a file stream."""
-    return spark.readStream.schema(schema).parquet(stream_path(tables_dir, name))
+    """One landed table read as a file stream; its files may lie in sub-folders."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    reader = reader.option("recursiveFileLookup", "true")
+    return reader.parquet(stream_path(tables_dir, name))
 
 
 def landed_topic(spark: SparkSession, tables_dir: str, topic: str | None = schemas.USERS_TOPIC) -> DataFrame:
@@ -111,7 +118,8 @@ def landed_topic(spark: SparkSession, tables_dir: str, topic: str | None = schem
 
 def landed_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed users topic as a stream from the earliest offset."""
-    return stream_topic(spark, stream_path(tables_dir, "user_messages"), schemas.USERS_TOPIC)
+    path = stream_path(tables_dir, "user_messages")
+    return stream_topic(spark, path, schemas.USERS_TOPIC, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def new_users_table(spark: SparkSession, label: str) -> KeyedTable:
@@ -379,11 +387,26 @@ def backfill_users_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
-def consume_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyed table after the streaming consumer has loaded the whole topic."""
-    run = new_run_dir(spark, "consume")
-    table = ensure_table(spark, run, database=unique_name(schemas.USERS_NAMESPACE))
-    run_users_consumer(landed_topic_stream(spark, tables_dir), table, f"{run}/checkpoints/consumer")
+def consume_users(
+    spark: SparkSession,
+    tables_dir: str,
+    root: str | None = None,
+    topic: str | None = None,
+    namespace: str = schemas.USERS_NAMESPACE,
+) -> DataFrame:
+    """The keyed table after the streaming consumer has loaded the whole topic.
+
+    With `root`, the table in `namespace` and the checkpoint under that folder
+    are kept from run to run, and each run adds the messages that are new.
+    `topic` is the folder of a published topic to read instead of the landed messages.
+    """
+    run = root or new_run_dir(spark, "consume")
+    table = ensure_table(spark, run, database=namespace if root else unique_name(namespace))
+    if topic:
+        messages = stream_topic(spark, topic, max_files_per_trigger=FILES_PER_BATCH)
+    else:
+        messages = landed_topic_stream(spark, tables_dir)
+    run_users_consumer(messages, table, f"{run}/checkpoints/consumer")
     return table.read()
 
 
@@ -537,9 +560,13 @@ def produce_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def produce_users_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The producer run as a stream over the landed responses: the records it published."""
-    run = new_run_dir(spark, "produce-stream")
+def produce_users_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The producer run as a stream over the landed responses: the records it published.
+
+    With `root`, the topic, ledger, quarantine and checkpoint under that folder
+    are kept from run to run, and each run adds the responses that are new.
+    """
+    run = root or new_run_dir(spark, "produce-stream")
     outputs = ProducerOutputs.under(run)
     responses = stream_table(spark, tables_dir, "api_responses", schemas.RESPONSE_SCHEMA)
     run_stream_producer(responses, load(spark, tables_dir, "producer_runs"), outputs, f"{run}/checkpoints/producer")

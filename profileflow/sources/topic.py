@@ -58,6 +58,7 @@ def stream_topic(
     tolerates data loss skips offsets lost to retention.
     """
     reader = spark.readStream.schema(schemas.TOPIC_SCHEMA).option("ignoreMissingFiles", "true")
+    reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

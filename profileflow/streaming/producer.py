@@ -1,27 +1,68 @@
 """The producer run continuously over responses as they land.
 
 Each response is bounded, checked and flattened as it streams in (the run
-table is a static side of the join). Copies of a request are then dropped
-with Spark's streaming de-duplication, whose state lives in the checkpoint,
-so a copy that lands in a later batch is still published once; the shuffle
-and the state hold only the small checked rows. Each micro-batch is then
-landed in the ledger, the quarantine and the topic as replaceable batches.
-Without a watermark the de-duplication is exact and keeps one key per
-request; with `dedup_watermark` it forgets requests older than that delay.
+table is a static side of the join). A micro-batch is stored once, copies of a
+request inside it are dropped, and so are requests that an earlier batch has
+landed. For that, the landed request ids are kept in a folder per producer run.
+Copies of a request belong to one run, so a batch reads only the folders of its
+own runs, however many there have been before. Spark keeps no streaming state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from profileflow import schemas
-from profileflow.operators.producer import RUN_SECONDS
+from profileflow.operators.producer import RUN_SECONDS, distinct_requests
 from profileflow.plans.producer import ProducerOutputs, checked_records, land_records
+from profileflow.session import path_exists, staged
+from profileflow.sources.batches import read_batch
 from profileflow.sources.topic import DEFAULT_PARTITIONS
-from profileflow.streaming.runner import run_available
+from profileflow.streaming.runner import BatchSink, run_available, start_stream
+
+REQUESTS_SCHEMA = "request_id bigint, run bigint, batch string"
+
+
+def run_number() -> Column:
+    """A checksum of the run id: run ids hold characters that some file systems refuse in folder names."""
+    return F.crc32(F.col("run_id").cast("binary"))
+
+
+def not_landed_before(records: DataFrame, landed: str, batch: str) -> DataFrame:
+    """`records` without the requests that batches other than `batch` have noted in the folder `landed`."""
+    spark = records.sparkSession
+    # One row per producer run in the batch.
+    runs = [r["run"] for r in records.select(run_number().alias("run")).distinct().collect()]
+    folders = [path for run in runs if path_exists(spark, path := f"{landed}/run={run}")]
+    if not folders:
+        return records
+    earlier = spark.read.schema(REQUESTS_SCHEMA).option("basePath", landed).parquet(*folders)
+    return records.join(earlier.where(F.col("batch") != batch), "request_id", "left_anti")
+
+
+def note_landed(records: DataFrame, landed: str, batch: str) -> None:
+    """Note the requests of `records` as landed by `batch`, replacing what the batch noted before."""
+    rows = records.select("request_id", run_number().alias("run"), F.lit(batch).alias("batch")).hint("rebalance", "run")
+    writer = rows.write.partitionBy("run", "batch").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(landed)
+
+
+def producer_sink(
+    outputs: ProducerOutputs, topic: str = schemas.USERS_TOPIC, partitions: int = DEFAULT_PARTITIONS
+) -> BatchSink:
+    """Land micro-batches of checked records in `outputs`, each request once."""
+    landed = f"{outputs.ledger}_requests"
+
+    def sink(batch: DataFrame, name: str) -> None:
+        with staged(distinct_requests(batch), "producer-batch") as records:
+            land_records(not_landed_before(records, landed, name), outputs, name, topic, partitions)
+        note_landed(read_batch(batch.sparkSession, outputs.ledger, name), landed, name)
+
+    return sink
 
 
 def run_stream_producer(
@@ -31,21 +72,25 @@ def run_stream_producer(
     checkpoint: str,
     topic: str = schemas.USERS_TOPIC,
     partitions: int = DEFAULT_PARTITIONS,
-    dedup_watermark: str | None = None,
     seconds: int = RUN_SECONDS,
     after_write: Callable[[int], None] | None = None,
     timeout_seconds: float | None = None,
 ) -> StreamingQuery:
     """Publish every landed response available now, resuming from `checkpoint`."""
-    records = checked_records(responses, runs, seconds)
-    if dedup_watermark:
-        distinct = records.withWatermark("requested_at", dedup_watermark).dropDuplicatesWithinWatermark(
-            ["request_id"]
-        )
-    else:
-        distinct = records.dropDuplicates(["request_id"])
+    records, sink = checked_records(responses, runs, seconds), producer_sink(outputs, topic, partitions)
+    return run_available(records, sink, checkpoint, after_write=after_write, timeout_seconds=timeout_seconds)
 
-    def sink(batch: DataFrame, name: str) -> None:
-        land_records(batch, outputs, name, topic, partitions)
 
-    return run_available(distinct, sink, checkpoint, after_write=after_write, timeout_seconds=timeout_seconds)
+def start_stream_producer(
+    responses: DataFrame,
+    runs: DataFrame,
+    outputs: ProducerOutputs,
+    checkpoint: str,
+    topic: str = schemas.USERS_TOPIC,
+    partitions: int = DEFAULT_PARTITIONS,
+    seconds: int = RUN_SECONDS,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Publish responses as they land until the returned query is stopped; the caller owns it."""
+    records, sink = checked_records(responses, runs, seconds), producer_sink(outputs, topic, partitions)
+    return start_stream(records, sink, checkpoint, available_now=False, processing_time=processing_time)

@@ -9,16 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
-from profileflow import schemas
+from profileflow import jobs, schemas
 from profileflow.operators.consumer import messages_to_rows
 from profileflow.plans.producer import ProducerOutputs, produce_batch
 from profileflow.session import new_run_dir, unique_name
 from profileflow.sources.batches import read_batches, write_batch
 from profileflow.sources.table import ensure_table
 from profileflow.sources.topic import read_topic, stream_topic
-from profileflow.streaming.consumer import run_table_writer, run_users_consumer, start_topic_consumer
-from profileflow.streaming.producer import run_stream_producer
-from profileflow.streaming.runner import observed_metrics
+from profileflow.streaming.consumer import cassandra_sink, run_table_writer, run_users_consumer, start_topic_consumer
+from profileflow.streaming.producer import run_stream_producer, start_stream_producer
+from profileflow.streaming.runner import observed_metrics, run_available
 
 
 def topic_rows(spark, start, n):
@@ -156,3 +156,43 @@ def test_continuous_consumer_picks_up_new_messages(spark):
         finally:
             query.stop()
         assert table.read().count() == expected
+
+
+def test_continuous_producer_publishes_late_copies_once_across_restarts(spark):
+    start = datetime.datetime(2024, 1, 1)
+    runs = spark.createDataFrame([("run", start)], "run_id string, started_at timestamp")
+    run = new_run_dir(spark, "produce-on")
+    src, outputs = f"{run}/responses", ProducerOutputs.under(run)
+    write_batch(_responses(spark, range(0, 4), start), src, "1")
+    for batch, ids in (("2", [2, 3, 4, 4]), ("3", [0, 4, 5])):
+        responses = spark.readStream.schema(schemas.RESPONSE_SCHEMA).parquet(src)
+        query = start_stream_producer(responses, runs, outputs, f"{run}/cp")
+        try:
+            query.processAllAvailable()
+            write_batch(_responses(spark, ids, start), src, batch)
+            query.processAllAvailable()
+            assert not query.lastProgress["stateOperators"]
+        finally:
+            query.stop()
+    ledger = read_batches(spark, outputs.ledger)
+    assert sorted(r[0] for r in ledger.select("request_id").collect()) == [0, 1, 2, 3, 4, 5]
+    assert read_topic(spark, outputs.topic).count() == 6
+
+
+def test_kept_locations_grow_by_what_is_new(spark):
+    start = datetime.datetime(2024, 1, 1)
+    landed, root, namespace = new_run_dir(spark, "landed"), new_run_dir(spark, "kept"), unique_name("kept")
+    runs = spark.createDataFrame([("run", start)], "run_id string, started_at timestamp")
+    runs.write.parquet(f"{landed}/producer_runs.parquet")
+    for batch, ids, expected in (("1", range(0, 5), 5), ("2", [3, 4, 5, 6], 7), ("3", [6], 7)):
+        write_batch(_responses(spark, ids, start), f"{landed}/api_responses.parquet", batch)
+        assert jobs.produce_users_stream(spark, landed, root=root).count() == expected
+        topic = ProducerOutputs.under(root).topic
+        assert jobs.consume_users(spark, landed, root=root, topic=topic, namespace=namespace).count() == expected
+
+
+def test_cassandra_stream_raises_without_its_connector(spark):
+    run = new_run_dir(spark, "cassandra")
+    write_batch(topic_rows(spark, 0, 2), f"{run}/topic", "1")
+    with pytest.raises(StreamingQueryException):
+        run_available(messages_to_rows(stream_topic(spark, f"{run}/topic")), cassandra_sink(), f"{run}/cp")
