@@ -1,16 +1,19 @@
 """Quality rules with risk-controlled thresholds.
 
 Each rule rejects documents whose statistic is above a cutoff. The cutoffs are
-chosen on documents that people labelled good: a cutoff is used only if an
-exact binomial test shows that it rejects at most a stated share of good
-documents in that stratum (such as a language), with the error level divided
-among all cutoffs tested. A stratum with too few labels to show this gets no
-cutoff, and its documents are kept.
+chosen on documents that people labelled good. They are tightened step by step,
+in an order fixed beforehand, as long as an exact binomial test shows that all
+rules together reject at most a stated share of good documents in that stratum
+(such as a language). Testing in a fixed order up to the first failure keeps
+the error level without dividing it among the steps, only among the strata. A
+stratum with too few labels to show this gets no cutoff, and its documents are
+kept.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,9 @@ RULES: dict[str, tuple[str, list[float]]] = {
     "short_words": ("-word_chars / n_words", [-4.5, -4.0, -3.5, -3.0, -2.0]),
 }
 
+#: (rule, cutoff) in the order in which the cutoffs are tightened: the loosest of every rule, then the next of every rule, and so on.
+STEPS = [x for level in zip_longest(*([(name, cut) for cut in sorted(cuts, reverse=True)] for name, (_, cuts) in RULES.items())) for x in level if x]
+
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """`docs` without its text, with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
@@ -92,13 +98,14 @@ def choose_cutoffs(good: DataFrame, stratum: str, false_rejections: float = 0.02
     1 - `error`, the rules together reject at most `false_rejections` of the
     good documents of every stratum.
     """
-    strata = good.select(stratum).distinct().count()
-    tests = max(1, strata) * sum(len(cuts) for _, cuts in RULES.values())
-    above = [F.count_if(F.expr(f"{stat} > {cut}D")).alias(f"{name}_{i}") for name, (stat, cuts) in RULES.items() for i, cut in enumerate(cuts)]
-    counts = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), *above)
-    safe = lambda name, i: rejects_few("n", f"{name}_{i}", false_rejections / len(RULES), error / tests)
-    lowest = {name: F.coalesce(*[F.when(safe(name, i), F.lit(cut)) for i, cut in enumerate(cuts)]) for name, (_, cuts) in RULES.items()}
-    return counts.select(stratum, F.struct(*[c.alias(name) for name, c in lowest.items()]).alias("cutoffs"))
+    strata = max(1, good.select(stratum).distinct().count())
+    # The first step that rejects a document. Later steps reject it too, so those shown to be safe come before all others.
+    first = F.least(*[F.when(F.expr(f"{RULES[name][0]} > {cut}D"), F.lit(k)) for k, (name, cut) in enumerate(STEPS)])
+    rejected = [F.count_if(F.col("_first") <= k).alias(f"rejected_{k}") for k in range(len(STEPS))]
+    counts = good.withColumn("_first", first).groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), *rejected)
+    safe = [F.when(rejects_few("n", f"rejected_{k}", false_rejections, error / strata), F.lit(cut)) for k, (_, cut) in enumerate(STEPS)]
+    lowest = [F.coalesce(*[safe[k] for k in reversed(range(len(STEPS))) if STEPS[k][0] == name]).alias(name) for name in RULES]
+    return counts.select(stratum, F.struct(*lowest).alias("cutoffs"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang", label_col: str = "quality") -> DataFrame:
