@@ -34,13 +34,14 @@ def boilerplate_lines(docs: DataFrame, site_col: str, text_col: str, most_pages:
     return stored(often.groupBy("site").agg(F.collect_list("key").alias("lines")), "boilerplate")
 
 
-def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str = "text", most_pages: float = 0.08, least_pages: int = 10) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str = "text", most_pages: float = 0.08, least_pages: int = 3) -> DataFrame:
     """`docs` with boilerplate lines taken out of the text, all other columns as they are, and n_dropped, the lines taken out.
 
-    A line goes if it is on more than `most_pages` of its site's pages and on at
-    least `least_pages` of them. A page counts once however often it repeats
-    the line; repeated rows count as pages. Null sites form one site. Blank
-    lines and null texts stay.
+    A line goes if it is on more than `most_pages` of its site's pages. The
+    share decides for small sites too; `least_pages` only tells a repeated line
+    from one that a page or a copy of it has by itself. A page counts once
+    however often it repeats the line; repeated rows count as pages. Null sites
+    form one site. Blank lines and null texts stay.
     """
     found = boilerplate_lines(docs, site_col, text_col, most_pages, least_pages).toDF("_site", "_lines")
     docs = docs.join(found, F.col(site_col).eqNullSafe(F.col("_site")), "left")
