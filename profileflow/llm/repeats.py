@@ -186,33 +186,46 @@ def partly_equal(docs: DataFrame, places: DataFrame, least: int) -> DataFrame:
             rows = []
             for row in batch.to_pylist():
                 text = zstandard.decompress(row["packed"]) if row["packed"] else b""
-                for x in row["spans"]:
-                    if not x["crowded"]:
-                        rows.append((x["anchor"], row["id"], x["low"], text[x["low"] : x["high"]]))
-                        continue
-                    for at in range(x["low"], x["high"] - least + 1):
-                        rows.append((xxhash.xxh3_64_intdigest(text[at : at + least]) - (1 << 63), row["id"], at, None))
+                rows += [(x["anchor"], row["id"], x["low"], text[x["low"] : x["high"]]) for x in row["spans"]]
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.record_batch([pa.array([x[k] for x in rows], kind) for k, kind in enumerate(kinds)], ["anchor", "id", "start", "text"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, ["alone", "anchor"]):
+        for rows in whole_groups(batches, ["anchor"]):
             found = [np.zeros((0, 3), dtype=np.int64)]
-            ids, starts = rows.column("id").to_numpy(), rows.column("start").to_numpy()
-            alone, texts = rows.column("alone").to_numpy(), rows.column("text").to_pylist()
-            edges = group_starts(rows, ["alone", "anchor"])
+            ids, starts, texts = rows.column("id").to_numpy(), rows.column("start").to_numpy(), rows.column("text").to_pylist()
+            edges = group_starts(rows, ["anchor"])
             for lo, hi in zip(edges, [*edges[1:], len(ids)], strict=True):
-                if hi - lo > 1 and alone[lo]:
-                    later = sorted(set(zip(ids[lo:hi].tolist(), starts[lo:hi].tolist(), strict=True)))[1:]
-                    found.append(np.array([(i, s, s + least) for i, s in later], dtype=np.int64).reshape(-1, 3))
-                elif hi - lo > 1:
+                if hi - lo > 1:
                     found.append(repeats_within(texts[lo:hi], ids[lo:hi], starts[lo:hi], least))
             yield pa.record_batch([pa.array(x) for x in merged(np.concatenate(found)).T], ["id", "start", "end"])
 
     rows = with_spans(docs, places).mapInArrow(cut, "anchor bigint, id bigint, start bigint, text binary")
-    rows = rows.withColumn("alone", F.col("text").isNull().cast("int"))
-    rows = rows.repartition("alone", "anchor").sortWithinPartitions("alone", "anchor")
-    return rows.mapInArrow(compare, "id bigint, start bigint, end bigint")
+    return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "id bigint, start bigint, end bigint")
+
+
+def equal_strings(docs: DataFrame, places: DataFrame, least: int) -> DataFrame:
+    """Repeats (id, start, end) of exactly `least` bytes in neighbourhoods whose anchor is too common for one suffix array.
+
+    However often a string occurs, no task holds all its places: the first one
+    is an aggregate, and Spark can split the join that marks the others.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            rows = set()
+            for row in batch.to_pylist():
+                text = zstandard.decompress(row["packed"]) if row["packed"] else b""
+                for at in {at for x in row["spans"] for at in range(x["low"], x["high"] - least + 1)}:
+                    rows.add((xxhash.xxh3_64_intdigest(text[at : at + least]) - (1 << 63), row["id"], at))
+            rows = list(rows)
+            yield pa.record_batch([pa.array([x[k] for x in rows], pa.int64()) for k in range(3)], ["string", "id", "start"])
+
+    rows = stored(with_spans(docs, places).mapInArrow(cut, "string bigint, id bigint, start bigint"), "strings")
+    place = F.struct("id", "start")
+    first = rows.groupBy("string").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    later = rows.join(stored(first.select("string", "first"), "first"), "string").where(place != F.col("first"))
+    return later.select("id", "start", (F.col("start") + least).alias("end"))
 
 
 def repeated_passages(docs: DataFrame, least: int = 100) -> DataFrame:
@@ -227,8 +240,10 @@ def repeated_passages(docs: DataFrame, least: int = 100) -> DataFrame:
     kinds = F.sum(F.when(~F.col("again"), 1).otherwise(0)).over(group)
     rows = stored(rows.withColumn("kinds", kinds).where("again or kinds > 1").drop("before", "around"), "anchors")
     whole = rows.where("again").select("id", F.col("low").alias("start"), F.col("high").alias("end"))
-    places = rows.where("not again").select("id", "anchor", "low", "high", (F.col("kinds") > CROWD).alias("crowded"))
-    return whole.unionByName(partly_equal(docs, places, least))
+    places = rows.where("not again").select("id", "anchor", "low", "high", "kinds")
+    few = partly_equal(docs, places.where(F.col("kinds") <= CROWD).drop("kinds"), least)
+    crowded = places.where(F.col("kinds") > CROWD).drop("kinds")
+    return whole.unionByName(few) if crowded.isEmpty() else whole.unionByName(few).unionByName(equal_strings(docs, crowded, least))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 100) -> DataFrame:
