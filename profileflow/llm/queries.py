@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profileflow.llm import classifier, decontaminate, lines, mixing, passages, quality_rules, repeats, simhash, warc
+from profileflow.llm import classifier, decontaminate, lines, mixing, passages, quality_rules, repeats, sharding, simhash, warc
 from profileflow.llm.tables import load
 from profileflow.session import new_run_dir
 
 #: One document in this many, by a checksum of its id, is held out from training.
 HOLD_OUT = 5
 SOURCE_WEIGHTS = [3, 1, 2]
+SHARDS = 40
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +89,15 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     found = repeats.remove_repeats(load(spark, tables_dir, "documents"), least=100)
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"])
     return found.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document out of 40 equal ones, its place there, and its shard if there were one more."""
+    docs = load(spark, tables_dir, "documents")
+    text, shard = F.coalesce(F.col("text"), F.lit("")).cast("binary"), lambda n: sharding.shard_of(F.col("doc_id"), [1.0] * n)
+    rows = docs.select(
+        "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), shard(SHARDS).alias("shard"), shard(SHARDS + 1).alias("grown_shard"),
+    )
+    found = sharding.numbered(rows, "shard", ["doc_id", "text_crc32", "size"])
+    return found.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
