@@ -6,10 +6,12 @@ Each function takes (spark, tables_dir), where the folder holds `documents`,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profileflow.llm import classifier, decontaminate, lines, mixing, passages, quality_rules, repeats, sharding, simhash, warc
+from profileflow.llm import alignment, classifier, decontaminate, lines, mixing, passages, quality_rules, repeats, sharding, simhash, warc
 from profileflow.llm.tables import load
 from profileflow.session import new_run_dir
 
@@ -101,3 +103,11 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     found = sharding.numbered(rows, "shard", ["doc_id", "text_crc32", "size"])
     return found.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary line up in every document; `tokenizer_dir` defaults to TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
+    found, _ = alignment.token_alignment(load(spark, tables_dir, "documents"), *files, digest=True)
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
