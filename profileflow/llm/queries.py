@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profileflow.llm import alignment, classifier, decontaminate, lines, mixing, passages, quality_rules, repeats, sharding, simhash, warc
+from profileflow.llm import alignment, classifier, collocations, decontaminate, lines, mixing, passages, quality_rules, repeats, sharding, simhash, warc
 from profileflow.llm.tables import load
 from profileflow.session import new_run_dir
 
@@ -111,3 +111,9 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     files = [os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
     found, _ = alignment.token_alignment(load(spark, tables_dir, "documents"), *files, digest=True)
     return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 closest phrases of two or three words in each language, among those that occur ten times or more."""
+    found = collocations.best_of_each(collocations.collocations(load(spark, tables_dir, "documents"), least_count=10), 2000)
+    return found.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
