@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+import itertools
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -25,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from profileflow.llm.tables import stored, with_package
+from profileflow.llm.tables import runs_of_size, stored, with_package
 
-#: Characters of text that are aligned at once; a longer text is aligned by itself.
-CHUNK = 2_000_000
+#: Bytes of text that are aligned at once; a longer text is aligned by itself.
+CHUNK = 300_000
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -101,7 +102,7 @@ def written_ids(size_a: int, size_b: int) -> np.ndarray:
 def flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """(lengths, all items) of lists."""
     lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    return lengths, np.fromiter((x for own in ids for x in own), np.int64, int(lengths.sum()))
+    return lengths, np.fromiter(itertools.chain.from_iterable(ids), np.int64, int(lengths.sum()))
 
 
 def align_texts(texts: list[str | None], a: Tokenizer, b: Tokenizer, digest: bool) -> dict:
@@ -154,11 +155,8 @@ def aligned_chunks(docs: DataFrame, file_a: str, file_b: str, digest: bool) -> D
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = (load_tokenizer(*x) for x in files)
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            start = np.cumsum([0, *(len(x or "") for x in texts[:-1]), 0]) // CHUNK
-            cuts = [0, *(np.flatnonzero(np.diff(start[: len(texts)])) + 1).tolist(), len(texts)]
-            for lo, hi in zip(cuts, cuts[1:], strict=False):
-                found = align_texts(texts[lo:hi], a, b, digest)
+            for lo, hi in runs_of_size(batch.column("text"), CHUNK):
+                found = align_texts(batch.column("text")[lo:hi].to_pylist(), a, b, digest)
                 rows = pa.StructArray.from_arrays([batch.column("id")[lo:hi].cast(pa.int64()), *(pa.array(found[x.name], x.type) for x in list(ROW)[1:])], fields=list(ROW))
                 lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (rows, pa.array(found["codes"]), pa.array(found["counts"]))]
                 yield pa.record_batch(lists, ["texts", "codes", "counts"])

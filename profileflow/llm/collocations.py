@@ -16,9 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from profileflow.llm.tables import stored, with_package
+from profileflow.llm.tables import runs_of_size, stored, with_package
 
-#: Words whose windows are counted in a task before they are sent on. Numbers of three of them fit into 63 bits.
+#: Bytes of text that are split into words at once.
+CHUNK = 4_000_000
+#: Words whose windows are counted at once. Numbers of three of them fit into 63 bits.
 SPAN = 1 << 20
 #: What ends a piece of text, and what stands in for a missing word.
 ENDS, PAD = r"[.,;:!?\n-\r]", ""
@@ -43,17 +45,19 @@ def word_windows(docs: DataFrame) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.table(batch).sort_by("lang").combine_chunks()
-            langs = table.column("lang").to_pylist()
-            cuts = [k for k in range(len(langs) + 1) if k in (0, len(langs)) or langs[k] != langs[k - 1]]
-            for lo, hi in zip(cuts, cuts[1:], strict=False):
-                texts = pc.ascii_lower(table.column("text").slice(lo, hi - lo).combine_chunks().cast(pa.large_string()))
-                ended = pc.binary_join_element_wise(texts, *(pa.scalar(x, texts.type) for x in (".", "")))
-                words = pc.ascii_split_whitespace(pc.replace_substring_regex(ended, ENDS, " . ")).flatten()
-                words = pa.concat_arrays([words.filter(pc.not_equal(words, "")), pa.array([".", "."], words.type)])
-                for at in range(0, len(words) - 2, SPAN):
-                    windows, counts = count_windows(words[at : at + SPAN + 2])
-                    yield pa.record_batch([pa.array([langs[lo]] * len(counts), pa.string()), windows.cast(pa.string()), pa.array(counts)], ["lang", "words", "n"])
+            for lang in batch.column("lang").unique():
+                own = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
+                for lo, hi in runs_of_size(own, CHUNK):
+                    yield from windows_of(own[lo:hi], lang.as_py())
+
+    def windows_of(texts: pa.Array, lang: str) -> Iterator[pa.RecordBatch]:
+        texts = pc.ascii_lower(texts.cast(pa.large_string()))
+        ended = pc.binary_join_element_wise(texts, *(pa.scalar(x, texts.type) for x in (".", "")))
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(ended, ENDS, " . ")).flatten()
+        words = pa.concat_arrays([words.filter(pc.not_equal(words, "")), pa.array([".", "."], words.type)])
+        for at in range(0, len(words) - 2, SPAN):
+            windows, counts = count_windows(words[at : at + SPAN + 2])
+            yield pa.record_batch([pa.array([lang] * len(counts), pa.string()), windows.cast(pa.string()), pa.array(counts)], ["lang", "words", "n"])
 
     return with_package(docs).mapInArrow(work, "lang string, words string, n bigint")
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,13 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterato
             yield batch.slice(at, rows)
 
 
+def runs_of_size(texts: pa.Array, most: int) -> list[tuple[int, int]]:
+    """(start, end) of runs of rows whose texts have about `most` bytes together. A longer text is in a run with few others."""
+    run = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // most
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
+    return list(zip(cuts, cuts[1:], strict=False)) if len(texts) else []
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the undirected `edges` (a, b); component is the smallest node reached.
 
