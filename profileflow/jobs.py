@@ -565,11 +565,13 @@ def produce_users_stream(spark: SparkSession, tables_dir: str, root: str | None
 
     With `root`, the topic, ledger, quarantine and checkpoint under that folder
     are kept from run to run, and each run adds the responses that are new.
+    Responses whose producer run has not landed yet wait for it.
     """
     run = root or new_run_dir(spark, "produce-stream")
     outputs = ProducerOutputs.under(run)
     responses = stream_table(spark, tables_dir, "api_responses", schemas.RESPONSE_SCHEMA)
-    run_stream_producer(responses, load(spark, tables_dir, "producer_runs"), outputs, f"{run}/checkpoints/producer")
+    runs = stream_table(spark, tables_dir, "producer_runs", schemas.RUN_SCHEMA)
+    run_stream_producer(responses, runs, outputs, f"{run}/checkpoints/producer")
     ledger = read_batches(spark, outputs.ledger)
     return ledger.where(F.col("reason").isNull()).select("request_id", *schemas.MESSAGE_FIELDS)
 
@@ -582,3 +584,19 @@ def ingest_users_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = ensure_table(spark, run, database=unique_name(schemas.USERS_NAMESPACE))
     run_users_consumer(stream_topic(spark, outputs.topic), table, f"{run}/checkpoints/consumer")
     return table.read()
+
+
+def ingest_live_runs(spark: SparkSession, tables_dir: str, root: str | None = None, namespace: str | None = None) -> DataFrame:
+    """Producer and consumer as streams over landed responses and runs: each stored user with its request, run and message.
+
+    With `root` and `namespace`, topic, table and checkpoints are kept from call
+    to call. Runs and responses may land in any order and in any number of calls.
+    """
+    run = root or new_run_dir(spark, "live")
+    produce_users_stream(spark, tables_dir, run)
+    topic = ProducerOutputs.under(run).topic
+    table = ensure_table(spark, run, database=namespace or unique_name(schemas.USERS_NAMESPACE))
+    run_users_consumer(stream_topic(spark, topic), table, f"{run}/checkpoints/consumer")
+    sent = spark.read.schema("request_id bigint, run_id string, topic string, partition int, offset bigint").parquet(topic)
+    sent = sent.select("request_id", "run_id", "partition", "offset", stable_message_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("id"))
+    return sent.join(table.read(), "id").select("request_id", "run_id", "partition", "offset", *schemas.TABLE_COLUMNS)

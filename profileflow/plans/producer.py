@@ -53,12 +53,17 @@ class ProducerOutputs:
 
 
 def checked_records(responses: DataFrame, runs: DataFrame, seconds: int = RUN_SECONDS) -> DataFrame:
-    """In-time responses with their reject reason and, when kept, the 11 flat fields.
+    """In-time responses, checked and flattened.
 
     Copies of a request are not removed here; they give equal rows, which
     :func:`distinct_requests` then collapses.
     """
-    checked = check_responses(bounded_ingest(responses, runs, seconds))
+    return check_and_flatten(bounded_ingest(responses, runs, seconds))
+
+
+def check_and_flatten(responses: DataFrame) -> DataFrame:
+    """Each response with its reject reason and, when kept, the 11 flat fields."""
+    checked = check_responses(responses)
     kept = F.col("reject_reason").isNull()
     fields = [F.when(kept, c) for c in profile_fields(F.col("user"))]
     return checked.select(
@@ -72,9 +77,10 @@ def checked_records(responses: DataFrame, runs: DataFrame, seconds: int = RUN_SE
     )
 
 
-def encode_messages(records: DataFrame) -> DataFrame:
-    """One keyless message value per flat record: its 11 fields as JSON, in message order."""
+def encode_messages(records: DataFrame, headers: tuple[str, ...] = ()) -> DataFrame:
+    """One keyless message value per flat record: its 11 fields as JSON, in message order. Columns in `headers` go along."""
     return records.select(
+        *headers,
         F.lit(None).cast("binary").alias("key"),
         encode_record([F.col(c) for c in schemas.MESSAGE_FIELDS]).alias("value"),
     )
@@ -100,9 +106,9 @@ def land_records(
         outputs.quarantine,
         batch,
     )
-    published = landed.where(F.col("reason").isNull()).select("request_id", *schemas.MESSAGE_FIELDS)
-    publish(encode_messages(published), outputs.topic, batch, topic, partitions)
-    return published
+    published = landed.where(F.col("reason").isNull())
+    publish(encode_messages(published, ("request_id", "run_id")), outputs.topic, batch, topic, partitions)
+    return published.select("request_id", *schemas.MESSAGE_FIELDS)
 
 
 def produce_batch(

@@ -81,6 +81,14 @@ RESPONSE_SCHEMA = T.StructType(
     ]
 )
 
+# One run of the producer; started_at is null until it starts.
+RUN_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType(), True),
+        T.StructField("started_at", T.TimestampType(), True),
+    ]
+)
+
 # A versioned row write to the keyed table.
 WRITE_SCHEMA = T.StructType(
     [

@@ -78,6 +78,20 @@ def write_small_file(spark: SparkSession, path: str, data: str | bytes) -> None:
         out.close()
 
 
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file at `path`, or None if there is no such file."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return None
+    stream = fs.open(hadoop_path)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 _SHIPPED: dict[str, set[str]] = {}
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profileflow import schemas
-from profileflow.session import path_exists, staged, write_small_file
+from profileflow.session import path_exists, read_small_file, staged, write_small_file
+from profileflow.sources.batches import batch_path
 
 # Partitions of a topic created by a publish, as a broker's default would give it.
 DEFAULT_PARTITIONS = 6
@@ -108,39 +109,50 @@ def _index_path(path: str) -> str:
     return f"{path.rstrip('/')}/{OFFSETS_DIR}"
 
 
-def _first_offsets(spark: SparkSession, path: str, topic: str, batch: str, counts: dict[int, int]) -> dict[int, int]:
-    """Where `batch` starts in each partition of `topic`, given its number of messages per partition.
+def _ends(spark: SparkSession, path: str) -> dict:
+    """The latest summary of the topic folder at `path`: its number, and by topic the next free offset of each partition.
 
-    A batch published before keeps its offsets if it still fits them. Any other
-    batch continues after all offsets given out. Topics written by
-    :func:`publish` keep an offset index, so this reads a few rows however large
-    the topic is. A topic without an index is scanned; a topic should be written
-    either by :func:`publish` alone or not by it at all.
+    Two files take turns, so one is whole at any time. A folder without a
+    summary is read once: its index where it has one, else all its messages.
     """
+    found = [text for k in range(2) if (text := read_small_file(spark, f"{_index_path(path)}/ends-{k}.json")) and text.endswith("}")]
+    if found:
+        return max(map(json.loads, found), key=lambda x: x["number"])
     if path_exists(spark, _index_path(path)):
-        stored = spark.read.schema(INDEX_SCHEMA).json(_index_path(path))
+        stored = spark.read.schema(INDEX_SCHEMA).json(_index_path(path)).withColumnRenamed("last_offset", "offset")
     elif path_exists(spark, path):
-        stored = read_topic(spark, path, topic).withColumns(
-            {"first_offset": F.col("offset"), "last_offset": F.col("offset"), "batch": F.lit(None).cast("string")}
-        )
+        stored = spark.read.schema(schemas.TOPIC_SCHEMA).parquet(path)
     else:
-        return {p: 0 for p in counts}
-    own = F.col("batch").eqNullSafe(F.lit(batch))
-    rows = (
-        stored.where(F.col("topic") == topic)
-        .groupBy("partition")
-        .agg(
-            F.max("last_offset").alias("end"),
-            F.min(F.when(own, F.col("first_offset"))).alias("first"),
-            F.max(F.when(own, F.col("last_offset"))).alias("last"),
-        )
-        .collect()
-    )
-    before = {r["partition"]: r for r in rows if r["first"] is not None}
-    if before and all(p in before and n <= before[p]["last"] - before[p]["first"] + 1 for p, n in counts.items()):
-        return {p: before[p]["first"] for p in counts}
-    ends = {r["partition"]: r["end"] for r in rows}
-    return {p: ends.get(p, -1) + 1 for p in counts}
+        return {"number": 0, "next": {}}
+    ends: dict[str, dict[str, int]] = {}
+    for row in stored.where("topic is not null").groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next")).collect():
+        ends.setdefault(row["topic"], {})[str(row["partition"])] = row["next"]
+    return {"number": 0, "next": ends}
+
+
+def _first_offsets(spark: SparkSession, path: str, topic: str, batch: str, counts: dict[int, int]) -> dict[int, int]:
+    """Where `batch` starts in each partition of `topic`, given its number of messages per partition.
+
+    A batch published before keeps its offsets if it still fits them. Any other
+    batch continues after all offsets given out. Only the batch's own index file
+    and the summary are read, however many batches there are. The offsets are
+    taken in both before the messages are written: a crash in between leaves a
+    gap, never two messages at one offset. A topic should be written either by
+    :func:`publish` alone or not by it at all.
+    """
+    own = f"{batch_path(_index_path(path), batch)}/offsets.json"
+    before = {r["partition"]: r for r in map(json.loads, (read_small_file(spark, own) or "").splitlines()) if r["topic"] == topic}
+    if before and all(p in before and n <= before[p]["last_offset"] - before[p]["first_offset"] + 1 for p, n in counts.items()):
+        return {p: before[p]["first_offset"] for p in counts}
+    summary = _ends(spark, path)
+    ends = summary["next"].setdefault(topic, {})
+    first = {p: ends.get(str(p), 0) for p in counts}
+    ends.update({str(p): first[p] + n for p, n in counts.items()})
+    summary["number"] += 1
+    write_small_file(spark, f"{_index_path(path)}/ends-{summary['number'] % 2}.json", json.dumps(summary))
+    planned = [{"topic": topic, "partition": p, "first_offset": first[p], "last_offset": first[p] + n - 1} for p, n in sorted(counts.items())]
+    write_small_file(spark, own, "".join(json.dumps(r) + "\n" for r in planned))
+    return first
 
 
 def publish(
@@ -159,12 +171,15 @@ def publish(
     unique and rising within each partition, continuing after those already
     stored (found in the topic's offset index). Publishing the same `batch`
     again replaces that batch, at the offsets it had, also after later batches;
-    a batch that has grown gets new ones. A write failure raises.
+    a batch that has grown gets new ones. A write failure raises. Other columns
+    of `values` are stored beside the messages, as a broker stores headers;
+    readers of the topic do not see them.
 
     Returns the published messages, read back from storage.
     """
     spark = values.sparkSession
     key = F.col("key").cast("binary") if "key" in values.columns else F.lit(None).cast("binary")
+    kept = [c for c in values.columns if c not in schemas.TOPIC_SCHEMA.fieldNames()]
     task = F.spark_partition_id()
     row = F.monotonically_increasing_id() - F.shiftleft(task.cast("bigint"), 33)
     tagged = values.select(
@@ -173,21 +188,13 @@ def publish(
         task.alias("_task"),
         row.alias("_row"),
         F.pmod(row + task, F.lit(partitions)).cast("int").alias("partition"),
+        *kept,
     )
-    target = f"{path.rstrip('/')}/batch={batch}"
+    target = batch_path(path, batch)
     with staged(tagged, "publish") as messages:
         taken = messages.groupBy("_task", "partition").agg(F.count(F.lit(1)).alias("n"))
         counts = {r["partition"]: r["n"] for r in taken.groupBy("partition").agg(F.sum("n").alias("n")).collect()}
         first = _first_offsets(spark, path, topic, batch, counts)
-        # The planned offset ranges go to the index before the messages are written:
-        # a crash in between leaves a gap, never two messages at one offset.
-        planned = [
-            {"topic": topic, "partition": p, "first_offset": first[p], "last_offset": first[p] + n - 1}
-            for p, n in sorted(counts.items())
-        ]
-        write_small_file(
-            spark, f"{_index_path(path)}/batch={batch}/offsets.json", "".join(json.dumps(r) + "\n" for r in planned)
-        )
         firsts = spark.createDataFrame(list(first.items()), "partition int, _first bigint")
         earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
         starts = (
@@ -204,6 +211,7 @@ def publish(
             (F.col("_start") + F.floor(F.col("_row") / partitions)).cast("bigint").alias("offset"),
             (timestamp if timestamp is not None else F.current_timestamp()).alias("timestamp"),
             F.lit(CREATE_TIME).alias("timestampType"),
+            *kept,
         )
         numbered.write.mode("overwrite").parquet(target)
     return read_topic(spark, target, topic)

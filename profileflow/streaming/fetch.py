@@ -14,24 +14,21 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from profileflow import schemas
 from profileflow.operators.producer import RUN_SECONDS
 from profileflow.plans.producer import ProducerOutputs, produce_batch
+from profileflow.session import path_exists
 from profileflow.sources.batches import read_batches, write_batch
-from profileflow.sources.http import fetch_stream
+from profileflow.sources.http import FETCH_SCHEMA, fetch_stream
 from profileflow.streaming.runner import start_stream
 
 
 def next_request(spark: SparkSession, landing: str, first: int = 0) -> int:
     """The request number after the largest one landed at `landing`, or `first`."""
-    try:
-        top = read_batches(spark, landing).agg(F.max("request_id")).first()[0]
-    except AnalysisException:
-        top = None
+    top = None
+    if path_exists(spark, landing):
+        top = read_batches(spark, landing, FETCH_SCHEMA).agg(F.max("request_id")).first()[0]
     return first if top is None else max(first, int(top) + 1)
 
 
@@ -91,12 +88,7 @@ def produce_run(
         spark, url, landing, f"{work_dir.rstrip('/')}/checkpoints/fetch", partitions=partitions,
         deadline_seconds=seconds, **options,
     )
-    try:
-        landed = read_batches(spark, landing).drop("batch")
-    except AnalysisException:
-        fields = [T.StructField("request_id", T.LongType(), True)]
-        fields += schemas.string_schema(schemas.MESSAGE_FIELDS).fields
-        return spark.createDataFrame([], T.StructType(fields))
+    landed = read_batches(spark, landing, FETCH_SCHEMA) if path_exists(spark, landing) else spark.createDataFrame([], FETCH_SCHEMA)
     responses = landed.withColumn("run_id", F.lit(run_id))
     runs = spark.createDataFrame([(run_id, started)], "run_id string, started_at timestamp")
     return produce_batch(responses, runs, outputs, run_id, seconds=seconds)

@@ -16,6 +16,7 @@ from profileflow.session import new_run_dir, unique_name
 from profileflow.sources.batches import read_batches, write_batch
 from profileflow.sources.table import ensure_table
 from profileflow.sources.topic import read_topic, stream_topic
+from profileflow.streaming import state
 from profileflow.streaming.consumer import cassandra_sink, run_table_writer, run_users_consumer, start_topic_consumer
 from profileflow.streaming.producer import run_stream_producer, start_stream_producer
 from profileflow.streaming.runner import observed_metrics, run_available
@@ -179,6 +180,58 @@ def test_continuous_producer_publishes_late_copies_once_across_restarts(spark):
     assert read_topic(spark, outputs.topic).count() == 6
 
 
+def _live_counts(spark, steps, slots, monkeypatch):
+    """Start the producer, then land what `steps` say ("run", name) or (request ids, run name), one after the other; the published request ids."""
+    monkeypatch.setattr(state, "SLOTS", slots)
+    start = datetime.datetime(2024, 1, 1)
+    root = new_run_dir(spark, "live-runs")
+    for folder, schema in (("responses", schemas.RESPONSE_SCHEMA), ("runs", schemas.RUN_SCHEMA)):
+        write_batch(spark.createDataFrame([], schema), f"{root}/{folder}", "none")
+    outputs = ProducerOutputs.under(root)
+    streams = [spark.readStream.schema(s).option("recursiveFileLookup", "true").parquet(f"{root}/{f}") for f, s in (("responses", schemas.RESPONSE_SCHEMA), ("runs", schemas.RUN_SCHEMA))]
+    query = start_stream_producer(*streams, outputs, f"{root}/cp")
+    try:
+        query.processAllAvailable()
+        for k, (what, run) in enumerate(steps):
+            if what == "run":
+                write_batch(spark.createDataFrame([(run, start)], schemas.RUN_SCHEMA), f"{root}/runs", str(k))
+            else:
+                write_batch(_responses(spark, what, start).withColumn("run_id", F.lit(run)), f"{root}/responses", str(k))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    sent = spark.read.schema("request_id bigint, run_id string, partition int, offset bigint").parquet(outputs.topic)
+    assert sent.select("partition", "offset").distinct().count() == sent.count()
+    return root, sorted((r.run_id, r.request_id) for r in sent.collect())
+
+
+def test_continuous_producer_takes_up_later_runs(spark, monkeypatch):
+    """Runs that appear before and after their responses; request 61 is late, and copies land in other batches."""
+    steps = [([1, 2], "a"), ("run", "a"), ("run", "b"), ([11, 12, 61], "b"), ([2, 3], "a"), ([12], "b"), ([21], "never")]
+    _, sent = _live_counts(spark, steps, 2, monkeypatch)
+    assert sent == [("a", 1), ("a", 2), ("a", 3), ("b", 11), ("b", 12)]
+
+
+def test_producer_state_keeps_a_bounded_number_of_files(spark, monkeypatch):
+    steps = [("run", "a")] + [([k, max(0, k - 5), 0], "a") for k in range(8)]
+    root, sent = _live_counts(spark, steps, 3, monkeypatch)
+    assert sent == [("a", k) for k in range(8)]
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{ProducerOutputs.under(root).ledger}_state")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(folder).getFileCount()
+    # Two numbers, and per place a marker, a part and their checksums: six slots, two bases, two sets of open rows.
+    assert files <= 4 + 4 * 10
+
+
+def test_live_runs_reach_the_table(spark, sf001):
+    """Each stored user with its request, and the message it came from."""
+    found = jobs.ingest_live_runs(spark, sf001)
+    published = jobs.produce_users(spark, sf001)
+    fields = ["request_id", *schemas.MESSAGE_FIELDS]
+    assert sorted(map(repr, found.select(fields).collect())) == sorted(map(repr, published.select(fields).collect()))
+    runs = jobs.load(spark, sf001, "api_responses").select("request_id", "run_id").distinct()
+    assert found.join(runs, ["request_id", "run_id"]).count() == found.count()
+
+
 def test_kept_locations_grow_by_what_is_new(spark):
     start = datetime.datetime(2024, 1, 1)
     landed, root, namespace = new_run_dir(spark, "landed"), new_run_dir(spark, "kept"), unique_name("kept")
