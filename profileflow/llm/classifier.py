@@ -15,15 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profileflow.llm.tables import with_package
+from profileflow.llm.tables import small_batches, with_package
 
 BUCKET_BITS = 17
 DIMENSIONS = 8
 CHARACTERS = (3, 5)
 #: Bytes of a text worked on at once.
 PIECE = 1 << 20
-#: Longest text used for training, in bytes, which bounds the memory for the examples. All texts are scored whole.
-LONGEST_EXAMPLE = 1 << 14
+#: Different buckets that one text brings into training, which bounds the memory for the examples. All texts are scored by all of theirs.
+MOST_BUCKETS = 1 << 14
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.zeros(256, dtype=bool)
@@ -68,8 +68,19 @@ def pieces(text: bytes) -> Iterator[bytes]:
         at = end
 
 
-def train(texts: list[bytes], labels: np.ndarray, passes: int = 6, rate: float = 2.0, seed: int = 1) -> tuple[np.ndarray, float]:
-    """The trained model as a number per bucket and an offset: the log-odds of label 1 are their average plus the offset.
+def bucket_counts(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """The different buckets of the whole `text` and how often it has them; of a very varied text, `MOST_BUCKETS` drawn at random."""
+    counts = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+    for piece in pieces(text or b""):
+        counts += np.bincount(buckets(piece), minlength=len(counts))
+    found = np.flatnonzero(counts)
+    if len(found) > MOST_BUCKETS:
+        found = np.sort(np.random.default_rng(len(found)).choice(found, MOST_BUCKETS, replace=False))
+    return found.astype(np.int32), counts[found].astype(np.float32)
+
+
+def train(hashed: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, passes: int = 6, rate: float = 2.0, seed: int = 1) -> tuple[np.ndarray, float]:
+    """The model trained on the bucket counts of texts, as a number per bucket and an offset: the log-odds of label 1 are their average plus the offset.
 
     Plain stochastic gradient descent, one document at a time, with a rate that
     falls to zero. Without examples of both labels the model is their share.
@@ -82,11 +93,8 @@ def train(texts: list[bytes], labels: np.ndarray, passes: int = 6, rate: float =
     vectors = random.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     layer = random.uniform(-1, 1, (DIMENSIONS, 2)).astype(np.float32)
     offsets = np.array([0, offset], dtype=np.float32)
-    steps = passes * len(texts)
-    order = np.concatenate([random.permutation(len(texts)) for _ in range(passes)])
-    # Hashed once for all passes: each text's buckets and how often it has them.
-    hashed = [np.unique(buckets(x).astype(np.int32), return_counts=True) for x in texts]
-    hashed = [(rows, counts.astype(np.float32)) for rows, counts in hashed]
+    steps = passes * len(hashed)
+    order = np.concatenate([random.permutation(len(hashed)) for _ in range(passes)])
     for step, k in enumerate(order):
         rows, counts = hashed[k]
         if not len(rows):
@@ -116,13 +124,27 @@ def score(text: bytes | None, weights: np.ndarray, offset: float) -> float:
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", most_examples: int = 6000) -> tuple[np.ndarray, float]:
     """Train on at most `most_examples` labelled documents, chosen by a hash of their id.
 
-    Null labels, null texts and texts over `LONGEST_EXAMPLE` bytes are not used.
+    The texts are hashed where they lie; only bucket counts come to the driver,
+    at most 128 KB a text. Rows of `labels` with null id or label are not used.
+    A document labelled twice, or a label whose id has several documents, gives
+    an example for each pair. Null texts are examples of empty ones.
     """
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("id is not null and label is not null")
     chosen = labels.orderBy(F.xxhash64("id"), "id", "label").limit(most_examples)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where(F.octet_length("text") <= LONGEST_EXAMPLE)
-    rows = texts.join(F.broadcast(chosen), "id").select("id", "text", "label").toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
-    return train([bytes(x) for x in rows.column("text").to_pylist()], rows.column("label").to_numpy().astype(np.int64))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).join(F.broadcast(chosen), "id")
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for few in small_batches([batch]):
+                found = [bucket_counts(x.as_py()) for x in few.column("text")]
+                counts = [pa.array([x[k].tobytes() for x in found], pa.binary()) for k in range(2)]
+                yield pa.record_batch([few.column("id"), few.column("label"), *counts], ["id", "label", "buckets", "counts"])
+
+    texts = with_package(texts.select(F.col("id").cast("string").alias("id"), F.col("label").cast("bigint").alias("label"), "text"))
+    rows = texts.mapInArrow(work, "id string, label bigint, buckets binary, counts binary").toArrow()
+    rows = rows.sort_by([(c, "ascending") for c in ("id", "label", "buckets")])
+    hashed = [(np.frombuffer(a, np.int32), np.frombuffer(b, np.float32)) for a, b in zip(*(rows.column(c).to_pylist() for c in ("buckets", "counts")), strict=True)]
+    return train(hashed, rows.column("label").to_numpy())
 
 
 def with_scores(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str = "text", name: str = "score") -> DataFrame:

@@ -23,7 +23,7 @@ NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97
 ITEMS_PER_PASS = 2_000
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
-HITS = f"id bigint, n_words bigint, items array<string>, hits {SPANS}, places {SPANS}"
+HITS = f"row bigint, id bigint, n_words bigint, items array<string>, hits {SPANS}, places {SPANS}"
 
 
 def normal_words(text: bytes | None) -> list[bytes]:
@@ -83,10 +83,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     words never match. Items that repeat an id count as one. The benchmark is
     read to the driver in passes of `ITEMS_PER_PASS` items, each of which
     becomes one automaton, so memory stays bounded for any benchmark. Each row
-    of `docs` gives a row; only where there are several passes, rows that repeat
-    an id become one.
+    of `docs` gives a row, also if its id is null or repeated.
     """
-    docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    docs = docs.select(F.lit(0).cast("bigint").alias("row"), F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
     items = benchmark.select(F.col(item_col).cast("string"), F.col(item_text_col).cast("binary")).where(f"`{item_col}` is not null")
 
     def one_pass(some: list[tuple[str, bytes]]) -> DataFrame:
@@ -99,20 +98,22 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
                 spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
                 as_spans = lambda k: pa.array([[{"start": a, "end": b} for a, b in x[k]] for x in found], spans)
                 yield pa.record_batch(
-                    [batch.column("id"), pa.array([x[0] for x in found], pa.int64()), pa.array([sorted(x[1]) for x in found], pa.list_(pa.string())), as_spans(2), as_spans(3)],
-                    ["id", "n_words", "items", "hits", "places"],
+                    [batch.column("row"), batch.column("id"), pa.array([x[0] for x in found], pa.int64()), pa.array([sorted(x[1]) for x in found], pa.list_(pa.string())), as_spans(2), as_spans(3)],
+                    ["row", "id", "n_words", "items", "hits", "places"],
                 )
 
         return with_package(docs).mapInArrow(work, HITS)
 
-    passes = [one_pass([tuple(x) for x in some]) for some in batched(items.toLocalIterator(), ITEMS_PER_PASS)] or [one_pass([])]
+    passes = [[tuple(x) for x in some] for some in batched(items.toLocalIterator(), ITEMS_PER_PASS)] or [[]]
     if len(passes) == 1:
-        return passes[0]
-    found = passes[0]
+        return one_pass(passes[0]).drop("row")
+    # Stored with their numbers, so that every pass knows the rows by the same ones.
+    docs = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    found = one_pass(passes[0])
     for more in passes[1:]:
-        found = found.unionByName(more.where("size(items) > 0"))
+        found = found.unionByName(one_pass(more).where("size(items) > 0"))
     joined = lambda c: F.array_sort(F.flatten(F.collect_list(c)))
-    found = found.groupBy("id").agg(F.max("n_words").alias("n_words"), F.array_distinct(joined("items")).alias("items"), joined("hits").alias("hits"), joined("places").alias("places"))
+    found = found.groupBy("row", "id").agg(F.max("n_words").alias("n_words"), F.array_distinct(joined("items")).alias("items"), joined("hits").alias("hits"), joined("places").alias("places"))
     return stored(found, "hits").select("id", "n_words", "items", merged_spans("hits"), merged_spans("places"))
 
 

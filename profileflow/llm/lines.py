@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 from profileflow.llm.tables import stored
 
 
+def bare(line: Column) -> Column:
+    """A line without ASCII white space at its ends; lines may end in a carriage return."""
+    return F.trim(line, F.lit(" \t\r\x0b\x0c"))
+
+
 def line_key(line: Column) -> Column:
     """Lines are compared without white space at their ends."""
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(bare(line))
 
 
 def boilerplate_lines(docs: DataFrame, site_col: str, text_col: str, most_pages: float, least_pages: int) -> DataFrame:
@@ -23,7 +28,7 @@ def boilerplate_lines(docs: DataFrame, site_col: str, text_col: str, most_pages:
     A site has at most (lines of its average page) / `most_pages` of them, so
     each list is short however large the site is.
     """
-    lines = F.filter(F.split(F.col(text_col), "\n"), lambda x: F.trim(x) != "")
+    lines = F.filter(F.split(F.col(text_col), "\n"), lambda x: bare(x) != "")
     keys = F.array_distinct(F.transform(lines, line_key))
     pages = docs.select(F.col(site_col).alias("site"), keys.alias("keys"))
     # The null key counts the pages, in the same pass as the lines.
@@ -45,7 +50,7 @@ def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str =
     """
     found = boilerplate_lines(docs, site_col, text_col, most_pages, least_pages).toDF("_site", "_lines")
     docs = docs.join(found, F.col(site_col).eqNullSafe(F.col("_site")), "left")
-    keep = lambda line: (F.trim(line) == "") | ~F.array_contains("_lines", line_key(line))
+    keep = lambda line: (bare(line) == "") | ~F.array_contains("_lines", line_key(line))
     kept = F.when(F.col("_lines").isNotNull(), F.filter(F.split(F.col(text_col), "\n"), keep))
     docs = docs.withColumn("_kept", kept)
     text = F.coalesce(F.array_join("_kept", "\n"), F.col(text_col))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profileflow.llm.tables import small_batches, stored, with_package
@@ -28,6 +28,11 @@ PILE = 20_000
 WORDS = r"size(filter(split(text, '[\\x20\\x09-\\x0D]+'), w -> w != ''))"
 
 
+def row_key(source: Column, text: Column) -> Column:
+    """Tells apart rows of `documents` that have one id, or none. Rows that are equal in all three need no telling apart."""
+    return F.xxhash64(text, F.isnull(text), source, F.isnull(source))
+
+
 def source_targets(sizes: DataFrame, weights: list[int], total_share: float, most_repeats: int) -> DataFrame:
     """`sizes` (source, source_size) with the words that the mix takes of each source.
 
@@ -103,7 +108,7 @@ def schedule(targets: DataFrame) -> DataFrame:
 
 
 def laid_out(docs: DataFrame, seed: int) -> DataFrame:
-    """`docs` (id, source, size) with start: the words of the source before the document, in shuffled order.
+    """`docs` (id, source, key, size) with start: the words of the source before the document, in shuffled order.
 
     Documents are dealt into piles of bounded size, so a large source is put in
     order by many tasks.
@@ -115,32 +120,32 @@ def laid_out(docs: DataFrame, seed: int) -> DataFrame:
     heights = docs.groupBy("source", "pile").agg(F.sum("size").alias("height"))
     below = F.sum("height").over(Window.partitionBy("source").orderBy("pile")) - F.col("height")
     heights = heights.select(F.col("source").alias("of"), F.col("pile").alias("in"), below.alias("below"))
-    inside = F.sum("size").over(Window.partitionBy("source", "pile").orderBy("at", "id", "size").rowsBetween(Window.unboundedPreceding, 0))
+    inside = F.sum("size").over(Window.partitionBy("source", "pile").orderBy("at", "id", "size", "key").rowsBetween(Window.unboundedPreceding, 0))
     docs = docs.withColumn("inside", inside - F.col("size"))
-    return docs.join(heights, F.expr("source <=> of and pile = in")).select("id", "source", "size", (F.col("below") + F.col("inside")).alias("start"))
+    return docs.join(heights, F.expr("source <=> of and pile = in")).select("id", "source", "key", "size", (F.col("below") + F.col("inside")).alias("start"))
 
 
 def mix(docs: DataFrame, weights: list[int], total_share: float = 1.5, most_repeats: int = 2, seed: int = 7, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """The documents' sizes and targets, and the mix itself.
 
-    The first table has a row for every row of `docs`: id, source, size (words),
-    start (its place in the shuffled source), source_size and target. The
-    second lists what each slot takes: slot, source, id, start, from_word and
+    The first table has a row for every row of `docs`: id, source, key (of its
+    text), size (words), start (its place in the shuffled source), source_size and target. The
+    second lists what each slot takes: slot, source, id, key, start, from_word and
     to_word, the words of the document that are used. Documents without words
     are in no slot. A null source is a source. Reruns give the same mix.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
-    docs = stored(docs.select("id", "source", F.greatest(F.expr(WORDS), F.lit(0)).cast("bigint").alias("size")), "sizes")
+    docs = stored(docs.select("id", "source", row_key(F.col("source"), F.col("text")).alias("key"), F.greatest(F.expr(WORDS), F.lit(0)).cast("bigint").alias("size")), "sizes")
     targets = stored(source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total_share, most_repeats), "targets")
     placed = stored(laid_out(docs, seed), "placed")
     blocks = F.explode(F.expr(f"sequence(start div {BLOCK}, (start + size - 1) div {BLOCK})"))
-    parts = placed.where("size > 0").select("id", "source", "size", "start", blocks.alias("block"))
+    parts = placed.where("size > 0").select("id", "source", "key", "size", "start", blocks.alias("block"))
     # Stored, so that Spark knows the size of the schedule, which grows with the words, when it plans the join.
     slots = stored(schedule(targets), "slots").toDF("of", "slot", "filled", "limit")
     parts = parts.join(slots, F.expr("source <=> of and block = filled"))
     from_word = F.greatest(F.lit(0), F.col("block") * BLOCK - F.col("start"))
     to_word = F.least(F.col("size"), F.col("block") * BLOCK + F.col("limit") - F.col("start"))
-    parts = parts.select("slot", "source", "id", "start", from_word.alias("from_word"), to_word.alias("to_word")).where("from_word < to_word")
+    parts = parts.select("slot", "source", "id", "key", "start", from_word.alias("from_word"), to_word.alias("to_word")).where("from_word < to_word")
     sized = placed.join(targets.withColumnRenamed("source", "of"), F.expr("source <=> of")).drop("of")
     return sized, parts
 
@@ -153,13 +158,17 @@ def words_taken(sized: DataFrame, parts: DataFrame) -> DataFrame:
     return sized.withColumn("taken", F.coalesce("taken", F.lit(0))).drop("_id", "_source", "_start")
 
 
-def mixed_texts(docs: DataFrame, parts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mixed_texts(docs: DataFrame, parts: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """The mix with its texts: slot, id, source, from_word, and text, the words of `docs` that each of the `parts` takes.
 
-    Rows of the mix are read in the order of slot, from_word and id.
+    Rows of the mix are read in the order of slot, from_word and id. Ids may be
+    null or repeated: every row of `docs` gives its own words.
     """
-    parts = parts.groupBy("id").agg(F.collect_list(F.struct("slot", "source", "from_word", "to_word")).alias("parts"))
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text")).join(parts, "id")
+    known = F.coalesce("id", F.lit(0)).alias("known")
+    parts = parts.groupBy(known, "key").agg(F.collect_list(F.struct("slot", "id", "source", "from_word", "to_word")).alias("parts"))
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), row_key(F.col(source_col), F.col(text_col)).alias("key"), F.col(text_col).cast("binary").alias("text"))
+    # The parts of equal rows are together, so one of the rows stands for all.
+    texts = texts.select(known, "key", "text").dropDuplicates(["known", "key"]).join(parts, ["known", "key"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -169,7 +178,7 @@ def mixed_texts(docs: DataFrame, parts: DataFrame, id_col: str = "doc_id", text_
                 for x in row["parts"]:
                     if x["to_word"] < len(starts):
                         text = row["text"][starts[x["from_word"]] : starts[x["to_word"]]].decode()
-                        rows.append((x["slot"], row["id"], x["source"], x["from_word"], text))
+                        rows.append((x["slot"], x["id"], x["source"], x["from_word"], text))
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string())
             yield pa.record_batch([pa.array([x[k] for x in rows], kind) for k, kind in enumerate(kinds)], ["slot", "id", "source", "from_word", "text"])
 
