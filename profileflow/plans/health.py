@@ -27,7 +27,7 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     last = last.select("consumer", *partition, "last.*")
     levels = last.groupBy(*partition).agg(F.sort_array(F.collect_set("committed_offset")).alias("levels"))
     held = messages.select(*POSITION).distinct().join(levels, partition, "left")
-    passed = F.coalesce(F.size(F.filter("levels", lambda x: x < F.col("offset"))), F.lit(0))
+    passed = F.size(F.filter(F.coalesce("levels", F.array().cast("array<bigint>")), lambda x: x < F.col("offset")))
     held = held.groupBy(*partition, passed.alias("passed")).agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("latest"))
     readers = commits.select("consumer", "topic").distinct()
     found = held.join(readers, "topic").join(last, ["consumer", *partition], "left").join(levels, partition, "left")

@@ -1,9 +1,9 @@
 """Message counts per topic and hour, kept up to date from a stream.
 
 Copies of a message have its timestamp, so a batch is compared only with
-messages of the same days that earlier batches brought. What is new is counted
-and stored per batch; a reader adds the counts up. A late message simply adds
-to its own hour, and a replayed batch replaces its own counts.
+messages of the same hours that earlier batches brought. What is new is counted
+and added to the counts so far. A late message simply adds to its own hour, and
+a replayed batch replaces its own counts.
 """
 
 from __future__ import annotations
@@ -12,29 +12,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from profileflow.sources.batches import batch_path, write_batch
-from profileflow.session import path_exists
+from profileflow.session import staged
 from profileflow.streaming.runner import run_available
+from profileflow.streaming.state import SinkState, read_added
 
 POSITION = ["topic", "partition", "offset"]
-SEEN = "topic string, partition int, offset bigint, hour timestamp, bytes bigint, batch string, day bigint"
-COUNTS = "topic string, hour timestamp, messages bigint, value_bytes bigint, batch string"
+SEEN = "topic string, partition int, offset bigint, hour timestamp"
+COUNTS = "topic string, hour timestamp, messages bigint, value_bytes bigint"
+
+
+def by_hour(seen: DataFrame) -> DataFrame:
+    """Messages in the order of their hours, so that a batch reads only those it needs."""
+    return seen.repartitionByRange("hour", *POSITION).sortWithinPartitions("hour")
+
+
+def summed(counts: DataFrame) -> DataFrame:
+    """One row per topic and hour."""
+    return counts.groupBy("topic", "hour").agg(F.sum("messages").alias("messages"), F.sum("value_bytes").alias("value_bytes"))
 
 
 def count_batch(messages: DataFrame, path: str, batch: str) -> None:
-    """Store the counts of those `messages` that no other batch under `path` brought."""
-    spark = messages.sparkSession
+    """Add the counts of those `messages` that no earlier batch brought to the counts at `path`."""
+    state = SinkState(messages.sparkSession, path, batch)
     seconds = F.unix_seconds("timestamp")
     hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
     size = F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")
-    rows = messages.select(*POSITION, hour.alias("hour"), size.alias("bytes"), F.floor(seconds / 86400).alias("day"))
-    rows.dropDuplicates(POSITION).write.mode("overwrite").partitionBy("day").parquet(batch_path(f"{path}/seen", batch))
-    seen = spark.read.schema(SEEN).parquet(f"{path}/seen")
-    new = seen.where(F.col("batch") == batch)
-    days = [row.day for row in new.select("day").distinct().collect()]
-    earlier = seen.where((F.col("batch") != batch) & F.col("day").isin(days)).select(*POSITION)
-    counts = new.join(earlier, POSITION, "left_anti").groupBy("topic", "hour")
-    write_batch(counts.agg(F.count(F.lit(1)).alias("messages"), F.sum("bytes").alias("value_bytes")), f"{path}/counts", batch)
+    rows = messages.select(*POSITION, hour.alias("hour"), size.alias("bytes")).dropDuplicates(POSITION)
+    with staged(rows, "traffic") as rows:
+        hours = rows.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
+        known = state.earlier("seen", SEEN, by_hour)
+        if hours["first"] is not None:
+            known = known.where(F.col("hour").between(hours["first"], hours["last"]))
+        new = rows.join(known.select(*POSITION), POSITION, "left_anti")
+        counts = new.groupBy("topic", "hour").agg(F.count(F.lit(1)).alias("messages"), F.sum("bytes").alias("value_bytes"))
+        state.earlier("counts", COUNTS, summed)
+        state.add("counts", counts)
+        state.add("seen", new.drop("bytes"))
 
 
 def run_traffic_counter(messages: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
@@ -44,7 +57,4 @@ def run_traffic_counter(messages: DataFrame, path: str, checkpoint: str) -> Stre
 
 def read_traffic(spark: SparkSession, path: str) -> DataFrame:
     """(topic, hour, messages, value_bytes) as counted so far; hours are UTC clock hours."""
-    if not path_exists(spark, f"{path}/counts"):
-        return spark.createDataFrame([], COUNTS).drop("batch")
-    counts = spark.read.schema(COUNTS).parquet(f"{path}/counts")
-    return counts.groupBy("topic", "hour").agg(F.sum("messages").alias("messages"), F.sum("value_bytes").alias("value_bytes"))
+    return summed(read_added(spark, path, "counts", COUNTS))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from profileflow.session import new_run_dir
 from profileflow.sources.batches import read_batches
 from profileflow.sources.http import fetch_records, split_range
@@ -90,3 +91,15 @@ def test_produce_run_with_nothing_fetched_returns_an_empty_result(spark):
     out = produce_run(spark, URL, "manual__idle", ProducerOutputs.under(run), run, per_batch=5, max_requests=0, transport=TRANSPORT)
     assert out.count() == 0
     assert out.columns[0] == "request_id" and len(out.columns) == 12
+
+
+def test_unreadable_landing_is_an_error(spark):
+    """Only a missing folder means that nothing has landed; a damaged file must not start the requests over."""
+    from profileflow.session import write_small_file
+    from profileflow.streaming.fetch import next_request
+
+    landing = f"{new_run_dir(spark, 'landing')}/landed"
+    assert next_request(spark, landing, 5) == 5
+    write_small_file(spark, f"{landing}/batch=1/part-0.parquet", "not a table")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        next_request(spark, landing, 5)

@@ -80,3 +80,15 @@ def test_response_shapes_count_requests(spark, sf01):
 def test_empty_table_has_a_row_per_column(spark, sf01):
     rows = health.column_quality(jobs.load(spark, sf01, "created_users").limit(0)).collect()
     assert len(rows) == 12 and all(r.nulls == r.top_rows == 0 and r.top_value is None and r.max_length is None for r in rows)
+
+
+def test_lag_without_ansi_mode(spark):
+    """All four messages of a partition without commits wait, also where the size of a null list is not null."""
+    commits = spark.createDataFrame([(1, "c", "t", 0, 5, None)], "commit_id int, consumer string, topic string, partition int, committed_offset bigint, committed_at timestamp")
+    messages = spark.createDataFrame([("t", 1, k) for k in range(4)], "topic string, partition int, offset bigint")
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert [r.waiting for r in health.consumer_lag(commits, messages).collect() if r.partition == 1] == [4]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from profileflow import schemas
 from profileflow.session import new_run_dir
 from profileflow.sources.topic import publish, read_topic
 
@@ -82,3 +83,21 @@ def test_publishing_loses_nothing_when_the_input_is_split_anew(spark):
     published = publish(shifting, new_run_dir(spark, "topic"), "b", partitions=4)
     assert published.select("value").distinct().count() == 1000
     assert published.select("partition", "offset").distinct().count() == 1000
+
+
+def test_publish_stores_headers_and_odd_batch_names(spark):
+    """Columns besides key and value go along, and a batch may be named after a run with colons in its time."""
+    path, name = new_run_dir(spark, "headers"), "manual__2024-01-01T00:00:00+00:00"
+    values = spark.createDataFrame([(bytes([k]), k) for k in range(5)], "value binary, request_id int")
+    for batch in (name, "later", name):
+        publish(values, path, batch, partitions=2)
+    assert read_topic(spark, path).columns == list(schemas.TOPIC_COLUMNS)
+    rows = spark.read.parquet(path).collect()
+    assert sorted((r.batch, r.value[0]) for r in rows) == sorted((b, k) for b in (name, "later") for k in range(5))
+    assert all(r.value[0] == r.request_id for r in rows)
+    for partition in range(2):
+        offsets = sorted(r.offset for r in rows if r.partition == partition)
+        assert offsets == list(range(len(offsets)))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    names = [x.getPath().getName() for x in folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)]
+    assert not any(":" in x for x in names)
