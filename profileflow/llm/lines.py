@@ -6,6 +6,9 @@ it is above a limit. The same line stays on sites where it is rare.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,9 @@ from profileflow.llm.tables import stored
 
 def bare(line: Column) -> Column:
     """A line without ASCII white space at its ends; lines may end in a carriage return."""
-    return F.trim(line, F.lit(" \t\r\x0b\x0c"))
+    # Trimming anything but blanks is slow, and few lines need it.
+    rare = reduce(or_, (F.contains(line, F.lit(c)) for c in "\t\r\x0b\x0c"))
+    return F.when(rare, F.trim(line, F.lit(" \t\r\x0b\x0c"))).otherwise(F.trim(line))
 
 
 def line_key(line: Column) -> Column:
