@@ -26,6 +26,15 @@ def by_hour(seen: DataFrame) -> DataFrame:
     return seen.repartitionByRange("hour", *POSITION).sortWithinPartitions("hour")
 
 
+def first_deliveries(rows: DataFrame, state: SinkState, schema: str = SEEN) -> DataFrame:
+    """Those `rows` (POSITION, hour and more) whose message no earlier batch brought. The sink adds their positions to the state as `seen`."""
+    hours = rows.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
+    known = state.earlier("seen", schema, by_hour)
+    if hours["first"] is not None:
+        known = known.where(F.col("hour").between(F.lit(hours["first"]), F.lit(hours["last"])))
+    return rows.join(known.select(*POSITION), POSITION, "left_anti")
+
+
 def summed(counts: DataFrame) -> DataFrame:
     """One row per topic and hour."""
     return counts.groupBy("topic", "hour").agg(F.sum("messages").alias("messages"), F.sum("value_bytes").alias("value_bytes"))
@@ -39,11 +48,7 @@ def count_batch(messages: DataFrame, path: str, batch: str) -> None:
     size = F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")
     rows = messages.select(*POSITION, hour.alias("hour"), size.alias("bytes")).dropDuplicates(POSITION)
     with staged(rows, "traffic") as rows:
-        hours = rows.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
-        known = state.earlier("seen", SEEN, by_hour)
-        if hours["first"] is not None:
-            known = known.where(F.col("hour").between(hours["first"], hours["last"]))
-        new = rows.join(known.select(*POSITION), POSITION, "left_anti")
+        new = first_deliveries(rows, state)
         counts = new.groupBy("topic", "hour").agg(F.count(F.lit(1)).alias("messages"), F.sum("bytes").alias("value_bytes"))
         state.earlier("counts", COUNTS, summed)
         state.add("counts", counts)
