@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from profileflow.llm.tables import runs_of_size, stored, with_package
+from profileflow.llm.tables import runs_of_size, with_package
+from profileflow.plans.graph import stored
 
 #: Bytes of text that are aligned at once; a longer text is aligned by itself.
 CHUNK = 300_000

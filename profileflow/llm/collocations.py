@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from profileflow.llm.tables import runs_of_size, stored, with_package
+from profileflow.llm.tables import runs_of_size, with_package
+from profileflow.plans.graph import stored
 
 #: Bytes of text that are split into words at once.
 CHUNK = 4_000_000

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profileflow.llm.tables import stored, with_package
+from profileflow.llm.tables import with_package
+from profileflow.plans.graph import stored
 
 #: Bytes to normalised bytes: A-Z to a-z; digits, letters and all of non-ASCII text stay; the rest is a space.
 NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))

@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profileflow.llm.tables import stored
+from profileflow.plans.graph import stored
 
 
 def bare(line: Column) -> Column:

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from profileflow.llm.tables import small_batches, stored, with_package
+from profileflow.llm.tables import small_batches, with_package
+from profileflow.plans.graph import stored
 
 #: Words in a slot.
 BLOCK = 1000

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from profileflow.llm.minima import smallest_of_some_span
 from profileflow.llm.simhash import group_starts, whole_groups
-from profileflow.llm.tables import small_batches, stored, with_package
+from profileflow.llm.tables import small_batches, with_package
+from profileflow.plans.graph import stored
 
 ANCHOR = 32
 #: Neighbourhoods with one anchor that a single suffix array takes. Above that, each passage is compared by itself.

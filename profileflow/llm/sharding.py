@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from profileflow.llm.tables import stored
+from profileflow.plans.graph import stored
 
 
 def shard_of(key: Column, weights: list[float]) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from profileflow.llm.tables import stored
+from profileflow.plans.graph import stored
 
 MARK = "WARC/1."
 END = "\r\n\r\n"
