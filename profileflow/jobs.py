@@ -27,7 +27,7 @@ from profileflow.session import new_run_dir, unique_name
 from profileflow.sources.batches import read_batches, write_batch
 from profileflow.sources.table import KeyedTable, count_rows as count_table_rows, ensure_table
 from profileflow.sources.topic import publish, read_topic, stream_topic
-from profileflow.streaming.consumer import run_table_writer, run_users_consumer
+from profileflow.streaming.consumer import run_table_writer, run_topic_consumer, run_users_consumer
 from profileflow.streaming.producer import run_stream_producer
 
 
@@ -586,6 +586,28 @@ def ingest_users_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+#: Fields that later records carry besides the first 11, with their places in the profile.
+LATER_FIELDS = {"cell": "$.cell", "nationality": "$.nat"}
+
+
+def evolve_user_table(spark: SparkSession, tables_dir: str, change_at: str = "2024-04-01T00:00:00Z") -> DataFrame:
+    """Producer and consumer gain two fields while in service: runs started from `change_at` on publish them too.
+
+    Topic, table and checkpoint stay the same, and so do the rows stored before.
+    """
+    root = new_run_dir(spark, "evolve")
+    outputs, checkpoint = ProducerOutputs.under(root), f"{root}/checkpoints/consumer"
+    responses, runs = load(spark, tables_dir, "api_responses"), load(spark, tables_dir, "producer_runs")
+    later = F.col("started_at") >= F.lit(change_at).cast("timestamp")
+    table = ensure_table(spark, root, database=unique_name(schemas.USERS_NAMESPACE))
+    produce_batch(responses, runs.where(~later), outputs, "before")
+    run_users_consumer(stream_topic(spark, outputs.topic), table, checkpoint)
+    table = table.add_columns([T.StructField(name, T.StringType()) for name in LATER_FIELDS])
+    produce_batch(responses, runs.where(later), outputs, "after", extra=LATER_FIELDS)
+    run_topic_consumer(stream_topic(spark, outputs.topic), table, checkpoint)
+    return table.read()
+
+
 def ingest_live_runs(spark: SparkSession, tables_dir: str, root: str | None = None, namespace: str | None = None) -> DataFrame:
     """Producer and consumer as streams over landed responses and runs: each stored user with its request, run and message.
 

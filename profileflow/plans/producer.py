@@ -29,6 +29,7 @@ from profileflow.operators.producer import (
     bounded_ingest,
     check_responses,
     distinct_requests,
+    leaf_text,
     profile_fields,
 )
 from profileflow.sources.batches import read_batch, write_batch
@@ -52,20 +53,25 @@ class ProducerOutputs:
         return cls(f"{root}/producer_ledger", f"{root}/quarantine", f"{root}/topics/{schemas.USERS_TOPIC}")
 
 
-def checked_records(responses: DataFrame, runs: DataFrame, seconds: int = RUN_SECONDS) -> DataFrame:
+def checked_records(responses: DataFrame, runs: DataFrame, seconds: int = RUN_SECONDS, extra: dict[str, str] | None = None) -> DataFrame:
     """In-time responses, checked and flattened.
 
     Copies of a request are not removed here; they give equal rows, which
     :func:`distinct_requests` then collapses.
     """
-    return check_and_flatten(bounded_ingest(responses, runs, seconds))
+    return check_and_flatten(bounded_ingest(responses, runs, seconds), extra)
 
 
-def check_and_flatten(responses: DataFrame) -> DataFrame:
-    """Each response with its reject reason and, when kept, the 11 flat fields."""
+def check_and_flatten(responses: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
+    """Each response with its reject reason and, when kept, the 11 flat fields.
+
+    `extra` adds text fields: names with their JSON paths in the profile. A
+    profile without them is kept, with nulls.
+    """
+    extra = extra or {}
     checked = check_responses(responses)
     kept = F.col("reject_reason").isNull()
-    fields = [F.when(kept, c) for c in profile_fields(F.col("user"))]
+    fields = [F.when(kept, c) for c in (*profile_fields(F.col("user")), *(leaf_text(F.col("user"), path) for path in extra.values()))]
     return checked.select(
         "request_id",
         "run_id",
@@ -73,16 +79,16 @@ def check_and_flatten(responses: DataFrame) -> DataFrame:
         "http_status",
         "error",
         F.col("reject_reason").alias("reason"),
-        *[c.alias(name) for c, name in zip(fields, schemas.MESSAGE_FIELDS)],
+        *[c.alias(name) for c, name in zip(fields, (*schemas.MESSAGE_FIELDS, *extra))],
     )
 
 
-def encode_messages(records: DataFrame, headers: tuple[str, ...] = ()) -> DataFrame:
-    """One keyless message value per flat record: its 11 fields as JSON, in message order. Columns in `headers` go along."""
+def encode_messages(records: DataFrame, headers: tuple[str, ...] = (), extra: tuple[str, ...] = ()) -> DataFrame:
+    """One keyless message value per flat record: its 11 fields as JSON, in message order, then those in `extra`. Columns in `headers` go along."""
     return records.select(
         *headers,
         F.lit(None).cast("binary").alias("key"),
-        encode_record([F.col(c) for c in schemas.MESSAGE_FIELDS]).alias("value"),
+        encode_record([F.col(c) for c in (*schemas.MESSAGE_FIELDS, *extra)]).alias("value"),
     )
 
 
@@ -92,14 +98,15 @@ def land_records(
     batch: str,
     topic: str = schemas.USERS_TOPIC,
     partitions: int = DEFAULT_PARTITIONS,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Write distinct checked records to the ledger, the quarantine and the topic.
 
-    Returns request_id and the 11 fields of each published message, read
-    back from the ledger.
+    Returns request_id and the fields of each published message, read back
+    from the ledger: the 11 of every record and those in `extra`.
     """
     spark = records.sparkSession
-    write_batch(records.select(*LEDGER_COLUMNS), outputs.ledger, batch)
+    write_batch(records.select(*LEDGER_COLUMNS, *extra), outputs.ledger, batch)
     landed = read_batch(spark, outputs.ledger, batch)
     write_batch(
         landed.where(F.col("reason").isNotNull()).select("request_id", "run_id", "http_status", "error", "reason"),
@@ -107,8 +114,8 @@ def land_records(
         batch,
     )
     published = landed.where(F.col("reason").isNull())
-    publish(encode_messages(published, ("request_id", "run_id")), outputs.topic, batch, topic, partitions)
-    return published.select("request_id", *schemas.MESSAGE_FIELDS)
+    publish(encode_messages(published, ("request_id", "run_id"), extra), outputs.topic, batch, topic, partitions)
+    return published.select("request_id", *schemas.MESSAGE_FIELDS, *extra)
 
 
 def produce_batch(
@@ -120,14 +127,16 @@ def produce_batch(
     partitions: int = DEFAULT_PARTITIONS,
     seconds: int = RUN_SECONDS,
     parse_partitions: int | None = None,
+    extra: dict[str, str] | None = None,
 ) -> DataFrame:
     """Run the producer over landed `responses`; return the published records.
 
     Parsing is the expensive step. Where the responses lie in fewer files than
     there are cores, `parse_partitions` deals them out first, at the price of
-    shuffling all bodies; by default each task parses what it reads.
+    shuffling all bodies; by default each task parses what it reads. `extra`
+    names more text fields to publish, with their JSON paths in the profile.
     """
     if parse_partitions:
         responses = responses.repartition(parse_partitions)
-    records = distinct_requests(checked_records(responses, runs, seconds))
-    return land_records(records, outputs, batch, topic, partitions)
+    records = distinct_requests(checked_records(responses, runs, seconds, extra))
+    return land_records(records, outputs, batch, topic, partitions, tuple(extra or ()))

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -116,13 +116,15 @@ class KeyedTable:
             version_col = write_time_version()
         else:
             version_col = F.lit(int(version))
-        staged = conform_to_table(rows.withColumn(VERSION_COL, version_col.cast("bigint")), self._log_schema())
+        # The log may have gained columns since this handle was made, and the insert goes by position.
+        log_schema = T.StructType([f for f in self.spark.table(self.writes_table).schema if f.name != BATCH_COL])
+        staged = conform_to_table(rows.withColumn(VERSION_COL, version_col.cast("bigint")), log_schema)
         # The rows may belong to another session (a streaming micro-batch does),
         # so the temporary view and the insert both run in that session.
         session = staged.sparkSession
         view = f"profileflow_write_{uuid.uuid4().hex}"
         staged.createOrReplaceTempView(view)
-        cols = ", ".join(_q(f.name) for f in self._log_schema().fields)
+        cols = ", ".join(_q(c) for c in staged.columns)
         try:
             session.sql(
                 f"INSERT OVERWRITE TABLE {self.writes_table} PARTITION ({_q(BATCH_COL)} = {_sql_text(batch)}) "
@@ -160,6 +162,38 @@ class KeyedTable:
                     f"ALTER TABLE {self.writes_table} DROP IF EXISTS PARTITION ({_q(BATCH_COL)} = {_sql_text(name)})"
                 )
 
+    def add_columns(self, fields: list[T.StructField]) -> KeyedTable:
+        """The table with more columns. Stored rows stay and are null there; columns it has already are left alone.
+
+        Consumers started with the returned table fill the new columns; those
+        that still run with this one can go on and leave them null.
+        """
+        present = set(self.spark.table(self.writes_table).columns)
+        missing = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in fields if f.name not in present)
+        if missing:
+            self.spark.sql(f"ALTER TABLE {self.writes_table} ADD COLUMNS ({missing})")
+        known = set(self.schema.fieldNames())
+        grown = replace(self, schema=T.StructType([*self.schema.fields, *(f for f in fields if f.name not in known)]))
+        grown._define_views("CREATE OR REPLACE VIEW")
+        return grown
+
+    def _define_views(self, create: str) -> None:
+        """Define the view of the newest rows and that of refused writes; `create` says what happens to existing ones."""
+        others = [f.name for f in self.schema.fields if f.name != self.key]
+        newest = ", ".join(_q(n) for n in [VERSION_COL] + others)
+        picked = ", ".join(f"w.{_q(n)} AS {_q(n)}" for n in others)
+        order = ", ".join(_q(f.name) for f in self.schema.fields)
+        self.spark.sql(
+            f"{create} {self.qualified} AS "
+            f"SELECT {order} FROM (SELECT {_q(self.key)}, {picked} FROM "
+            f"(SELECT {_q(self.key)}, max(struct({newest})) AS w FROM {self.writes_table} "
+            f"WHERE {_q(self.key)} IS NOT NULL GROUP BY {_q(self.key)}))"
+        )
+        self.spark.sql(
+            f"{create} {self.rejects_view} AS "
+            f"SELECT {order}, {_q(VERSION_COL)}, {_q(BATCH_COL)} FROM {self.writes_table} WHERE {_q(self.key)} IS NULL"
+        )
+
     def batches(self) -> list[str]:
         """The names of the batches in the log."""
         rows = self.spark.sql(f"SHOW PARTITIONS {self.writes_table}").collect()
@@ -209,20 +243,7 @@ def ensure_table(
         if path_exists(spark, path):
             log.info("taking over the keyed table stored at %s", path)
             spark.sql(f"ALTER TABLE {table.writes_table} RECOVER PARTITIONS")
-    others = [f.name for f in schema.fields if f.name != key]
-    newest = ", ".join(_q(n) for n in [VERSION_COL] + others)
-    picked = ", ".join(f"w.{_q(n)} AS {_q(n)}" for n in others)
-    order = ", ".join(_q(f.name) for f in schema.fields)
-    spark.sql(
-        f"CREATE VIEW IF NOT EXISTS {table.qualified} AS "
-        f"SELECT {order} FROM (SELECT {_q(key)}, {picked} FROM "
-        f"(SELECT {_q(key)}, max(struct({newest})) AS w FROM {table.writes_table} "
-        f"WHERE {_q(key)} IS NOT NULL GROUP BY {_q(key)}))"
-    )
-    spark.sql(
-        f"CREATE VIEW IF NOT EXISTS {table.rejects_view} AS "
-        f"SELECT {order}, {_q(VERSION_COL)}, {_q(BATCH_COL)} FROM {table.writes_table} WHERE {_q(key)} IS NULL"
-    )
+    table._define_views("CREATE VIEW IF NOT EXISTS")
     return table
 
 
