@@ -52,8 +52,9 @@ def word_windows(docs: DataFrame) -> DataFrame:
                     yield from windows_of(own[lo:hi], lang.as_py())
 
     def windows_of(texts: pa.Array, lang: str) -> Iterator[pa.RecordBatch]:
-        texts = pc.ascii_lower(texts.cast(pa.large_string()))
-        ended = pc.binary_join_element_wise(texts, *(pa.scalar(x, texts.type) for x in (".", "")))
+        texts = texts.cast(pa.large_string())
+        # Joining copies the texts: ascii_lower gives wrong text for a slice that was cast.
+        ended = pc.ascii_lower(pc.binary_join_element_wise(texts, *(pa.scalar(x, texts.type) for x in (".", ""))))
         words = pc.ascii_split_whitespace(pc.replace_substring_regex(ended, ENDS, " . ")).flatten()
         words = pa.concat_arrays([words.filter(pc.not_equal(words, "")), pa.array([".", "."], words.type)])
         for at in range(0, len(words) - 2, SPAN):

@@ -56,6 +56,15 @@ def test_phrases_match_a_count_of_all_runs(spark, monkeypatch, span):
     assert found == {k: v for k, v in expected(rows, 3, 12).items() if v}
 
 
+def test_counts_do_not_depend_on_how_much_text_is_split_at_once(spark, monkeypatch):
+    """Made-up texts in one task, split a few at a time."""
+    monkeypatch.setattr(collocations, "CHUNK", 100)
+    rng = random.Random(3)
+    rows = [("en", " ".join(rng.choices(["New", "York", "É", "city.", "a"], k=rng.randint(0, 30)))) for _ in range(200)]
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    assert ranked(collocations.best_of_each(collocations.collocations(docs, least_count=3), 50)) == expected(rows, 3, 50)
+
+
 def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     """Counts of a very large corpus, whose products have 33 digits."""
     a, left, right = 10**13 + 7, 3 * 10**13 + 1, 2 * 10**13 + 9
