@@ -3,7 +3,8 @@
 Only the longest windows are counted: every word with the two that follow it,
 padded where the piece of text ends. A phrase of fewer words is the start of
 such windows, so its count is the sum over what follows it, by ROLLUP. Windows
-too rare to be phrases are shortened on the way, which changes no sum.
+too rare to be phrases are shortened on the way, which changes no sum. Windows
+are dealt out by their first two words, so that the text is shuffled only once.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ SPAN = 1 << 20
 ENDS, PAD = r"[.,;:!?\n-\r]", ""
 
 
-def count_windows(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """(windows, counts): the windows of three words in `words`, with a blank between them, where "." ends a piece. The last two words only follow others."""
+def count_windows(words: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """(pairs, thirds, counts): the windows of three words in `words`, the first two with a blank between them, where "." ends a piece. The last two words only follow others."""
     words = words.dictionary_encode()
     names = pa.concat_arrays([words.dictionary, pa.array([PAD], words.dictionary.type)])
     codes, end, pad = words.indices.to_numpy().astype(np.int64), pc.index(words.dictionary, ".").as_py(), len(names) - 1
@@ -37,12 +38,12 @@ def count_windows(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     third = np.where((third == end) | (second == pad), pad, third)
     found, counts = np.unique(((first * len(names) + second) * len(names) + third)[first != end], return_counts=True)
     rest, third = np.divmod(found, len(names))
-    columns = [names.take(pa.array(x)) for x in (*np.divmod(rest, len(names)), third)]
-    return pc.binary_join_element_wise(*columns, pa.scalar(" ", names.type)), counts
+    first, second, third = (names.take(pa.array(x)) for x in (*np.divmod(rest, len(names)), third))
+    return pc.binary_join_element_wise(first, second, pa.scalar(" ", names.type)), third, counts
 
 
 def word_windows(docs: DataFrame) -> DataFrame:
-    """(lang, words, n): counts of the windows of `docs` (lang, text), added up over parts of each task only."""
+    """(lang, pair, third, n): counts of the windows of `docs` (lang, text), added up over parts of each task only."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,26 +59,25 @@ def word_windows(docs: DataFrame) -> DataFrame:
         words = pc.ascii_split_whitespace(pc.replace_substring_regex(ended, ENDS, " . ")).flatten()
         words = pa.concat_arrays([words.filter(pc.not_equal(words, "")), pa.array([".", "."], words.type)])
         for at in range(0, len(words) - 2, SPAN):
-            windows, counts = count_windows(words[at : at + SPAN + 2])
-            yield pa.record_batch([pa.array([lang] * len(counts), pa.string()), windows.cast(pa.string()), pa.array(counts)], ["lang", "words", "n"])
+            pairs, thirds, counts = count_windows(words[at : at + SPAN + 2])
+            yield pa.record_batch([pa.array([lang] * len(counts), pa.string()), pairs.cast(pa.string()), thirds.cast(pa.string()), pa.array(counts)], ["lang", "pair", "third", "n"])
 
-    return with_package(docs).mapInArrow(work, "lang string, words string, n bigint")
+    return with_package(docs).mapInArrow(work, "lang string, pair string, third string, n bigint")
 
 
 def phrase_counts(docs: DataFrame, least_count: int) -> DataFrame:
     """(lang, size, phrase, n): phrases of one to three words that occur `least_count` times or more, and with size 0 all words of the language."""
-    windows = word_windows(docs).groupBy("lang", "words").agg(F.sum("n").alias("n"))
+    windows = word_windows(docs).repartition("lang", "pair").groupBy("lang", "pair", "third").agg(F.sum("n").alias("n"))
     # Every window counts for the pair it begins with, and is kept whole only if it is frequent.
-    common = (F.col("n") >= least_count) & ~F.endswith("words", F.lit(" "))
-    pair = F.substring_index("words", " ", 2)
-    windows = windows.select("lang", F.explode(F.when(common, F.array(pair, "words")).otherwise(F.array(pair))).alias("words"), "n")
-    windows = windows.groupBy("lang", "words").agg(F.sum("n").alias("n"))
+    common, alone = (F.col("n") >= least_count) & (F.col("third") != PAD), F.lit(None).cast("string")
+    windows = windows.select("lang", "pair", F.explode(F.when(common, F.array(alone, "third")).otherwise(F.array(alone))).alias("third"), "n")
+    windows = windows.groupBy("lang", "pair", "third").agg(F.sum("n").alias("n"))
     counts = docs.sparkSession.sql(
         """
         SELECT lang, 3 - CAST(bit_count(grouping_id()) AS INT) AS size, concat_ws(' ', w1, w2, w3) AS phrase, if(grouping(w3) = 0, sum(n), sum(begun)) AS n
         FROM (
-            SELECT lang, words[0] AS w1, if(n >= {least}, words[1], '') AS w2, coalesce(get(words, 2), '') AS w3, n, if(size(words) = 2, n, 0) AS begun
-            FROM (SELECT lang, split(words, ' ') AS words, n FROM {windows})
+            SELECT lang, split_part(pair, ' ', 1) AS w1, if(n >= {least}, split_part(pair, ' ', 2), '') AS w2, coalesce(third, '') AS w3, n, if(third IS NULL, n, 0) AS begun
+            FROM {windows}
         ) GROUP BY lang, ROLLUP (w1, w2, w3)
         """,
         windows=windows,

@@ -82,3 +82,10 @@ def test_common_phrases_of_documents(spark, request, tables):
 
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_windows_are_shuffled_once(spark, monkeypatch):
+    """Counting windows and the pairs they begin with takes one exchange; the sums over them take the other."""
+    monkeypatch.setattr(collocations, "stored", lambda df, _: df)
+    counts = collocations.phrase_counts(spark.createDataFrame([("en", "one two three")], "lang string, text string"), 10)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
