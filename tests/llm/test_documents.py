@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -61,6 +62,41 @@ def test_passages_are_found_past_a_changed_copy(spark, monkeypatch, block):
     assert {i for i, _ in rows if i % 10 != 1} <= found
 
 
+def test_all_alike_passages_are_linked(spark):
+    """Each passage stands in nine documents made up for the test: as it is, and with words changed, put in, left out or moved."""
+    texts = {}
+    for k in range(0, 40, 10):
+        words = prose(50 + k, 54).split()
+        edits = [words, [*words[:27], "new", *words[28:]], [*words[:27], "new", *words[27:]], [*words[:27], *words[28:]], [*words[27:], *words[:27]],
+                 [*words[:17], "new", *words[18:35], "new", *words[36:]], [*words[:9], "new", *words[10:]], [*words[:44], "new", *words[45:]], [*words[:27], "two", "new", *words[27:]]]
+        # Some documents have nothing but edited passages to be linked through.
+        texts |= {k + i: f"{prose(100 + k + i, 15)} {' '.join(x)} {prose(200 + k + i, 15)}" for i, x in enumerate(edits) if k or i % 2}
+    found = passages.near_duplicate_passages(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+
+    def sets(text: str) -> list[set[str]]:
+        words = text.split()
+        grams = [" ".join(words[i : i + 5]) for i in range(len(words) - 4)]
+        return [set(grams[i : i + 46]) for i in range(len(grams) - 45)]
+
+    tokens = {i: sets(x) for i, x in texts.items()}
+    alike, least = set(), {i: i for i in texts}
+    for a, b in itertools.combinations(texts, 2):
+        pairs = [(x, y) for x, one in enumerate(tokens[a]) for y, other in enumerate(tokens[b]) if len(one & other) >= 0.8 * len(one | other)]
+        alike |= {(a, x) for x, _ in pairs} | {(b, y) for _, y in pairs}
+        if pairs:
+            ends = {least[a], least[b]}
+            least = {i: min(ends) if x in ends else x for i, x in least.items()}
+    assert {(r["id"], x) for r in found for x in range(r.start, r.end - 49)} == alike
+    assert {(r["id"], r.class_id) for r in found} == {(i, least[i]) for i, _ in alike}
+
+
+def test_text_that_repeats_one_phrase_is_linked(spark):
+    """One phrase over and over, made up for the test, at different places and lengths."""
+    rows = [(i, f"{prose(i, 7 * i)} {'so it goes on ' * (20 + i)} {prose(90 + i, 30)}") for i in range(1, 9)]
+    found = passages.near_duplicate_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r["id"], r.class_id) for r in found} == {(i, 1) for i, _ in rows}
+
+
 def test_compact_windows_hold_every_passage():
     tokens = passages.shingles((prose(1, 150) + " " + "so it goes on " * 20).encode())
     key, place, first, last = passages.compact_windows(tokens, 46)
